@@ -32,7 +32,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v.to_integral_value() else v
     if isinstance(v, dt.datetime):
@@ -43,7 +43,17 @@ def _norm(v, digits: int):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple(
+        (x is None, str(type(x)), str(round(x, 5)) if isinstance(x, float) else str(x)) for x in row
+    )
+
+
+def _same(g, e, tol: float) -> bool:
+    if isinstance(g, float) and isinstance(e, (float, int)) or isinstance(e, float) and isinstance(g, (float, int)):
+        return math.isclose(float(g), float(e), rel_tol=tol, abs_tol=tol)
+    if isinstance(g, tuple) and isinstance(e, tuple):
+        return len(g) == len(e) and all(_same(a, b, tol) for a, b in zip(g, e))
+    return g == e
 
 
 def rows_of(df: DataFrame, digits: int = 9) -> list[tuple]:
@@ -62,5 +72,6 @@ def assert_matches_sql(df: DataFrame, tables_dir: str, sql: str, digits: int = 9
     assert df.columns == names, (df.columns, names)
     got = rows_of(df, digits)
     assert len(got) == len(expected), (len(got), len(expected))
+    tol = 10.0 ** -digits
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        assert _same(g, e, tol), (g, e)

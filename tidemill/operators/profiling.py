@@ -1,15 +1,15 @@
 """Profiles of a table: shape, class shares, missing values and column kinds.
 
 Column profiles (missing counts, constant, sparse and boolean columns) are
-computed by one aggregate over a wide table: a single scan with map-side
-partial aggregation, whatever the number of columns.
+computed in one scan: the columns are unpivoted and aggregated per column
+name, with map-side partial aggregation.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -50,39 +50,39 @@ def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return df.orderBy(key).limit(n)
 
 
-def _is_missing(c: Column) -> Column:
-    return c.isNull()
-
-
 def column_profile(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Long table ``feature, n_rows, n_missing, n_distinct_le1, is_boolean`` in one scan.
-
-    ``n_distinct_le1`` is true when the column has at most one distinct
-    non-null value (min equals max, NULL-safe); ``is_boolean`` when every
-    non-null value is 0 or 1 (all-NULL columns qualify).
+    """``feature, n_rows, n_missing, n_distinct_le1, n_distinct_capped, is_boolean``.
+
+    The columns are unpivoted to ``(feature, value)`` and aggregated per
+    feature: one scan, partial aggregation per partition, and features spread
+    over tasks. ``n_distinct_le1`` is true when the column has at most one
+    distinct non-null value (min equals max, NULL-safe), which avoids exact
+    distinct counts; ``n_distinct_capped`` is 0, 1, or 2 for "two or more".
+    ``is_boolean`` is true when every non-null value is 0 or 1 (all-NULL
+    columns qualify).
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        col = F.col(f"`{c}`")
-        aggs += [
-            F.count_if(_is_missing(col)).alias(f"m{i}"),
-            F.min(col).alias(f"lo{i}"),
-            F.max(col).alias(f"hi{i}"),
-            F.coalesce(F.bool_and(col.isin(0, 1)), F.lit(True)).alias(f"b{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.col(f"m{i}").alias("n_missing"),
-                F.col(f"lo{i}").eqNullSafe(F.col(f"hi{i}")).alias("n_distinct_le1"),
-                F.when(F.col(f"lo{i}").isNull(), F.lit(0)).otherwise(
-                    F.when(F.col(f"lo{i}") == F.col(f"hi{i}"), F.lit(1)).otherwise(F.lit(2))
-                ).cast("bigint").alias("n_distinct_capped"),
-                F.col(f"b{i}").alias("is_boolean"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    schema = "feature string, n_rows bigint, n_missing bigint, n_distinct_le1 boolean, " \
+             "n_distinct_capped bigint, is_boolean boolean"
+    if not columns:
+        return df.sparkSession.createDataFrame([], schema)
+    long = df.unpivot([], [F.col(f"`{c}`").cast("double").alias(c) for c in columns], "feature", "value")
+    value = F.col("value")
+    stats = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(value.isNull()).alias("n_missing"),
+        F.min(value).alias("lo"),
+        F.max(value).alias("hi"),
+        F.coalesce(F.bool_and(value.isin(0, 1)), F.lit(True)).alias("is_boolean"),
+    )
+    return stats.select(
+        "feature",
+        "n_rows",
+        "n_missing",
+        F.col("lo").eqNullSafe(F.col("hi")).alias("n_distinct_le1"),
+        F.when(F.col("lo").isNull(), F.lit(0))
+        .when(F.col("lo") == F.col("hi"), F.lit(1))
+        .otherwise(F.lit(2))
+        .cast("bigint")
+        .alias("n_distinct_capped"),
+        "is_boolean",
     )
-    return wide.select(F.col("__rows").alias("n_rows"), F.inline(rows))
