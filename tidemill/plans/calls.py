@@ -13,6 +13,7 @@ profiling and MLlib work on.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemill.functions.literals import as_number, cell_parsed, parse_dict_cell, segment_maps
+from tidemill.operators import evaluation as ev
+from tidemill.operators import models as ml
 from tidemill.operators.features import (
     Preparation,
     approx_medians,
@@ -28,9 +31,13 @@ from tidemill.operators.features import (
     prune_features,
     stratified_split,
     to_long,
+    with_weight,
 )
 from tidemill.operators.profiling import class_distribution, column_profile, preview, table_shape
 from tidemill.sources.tables import read_source
+from tidemill.workspace import fresh_folder
+
+log = logging.getLogger(__name__)
 
 CELL_COLUMNS = ["channel_1", "channel_2", "ratios"]
 SEGMENT_COLUMNS = ["channel_1", "channel_2"]
@@ -263,6 +270,219 @@ def prepare(features: CallFeatures) -> PreparedCalls:
     return PreparedCalls(features, table, pruning, fit_preparation(train, kept))
 
 
+# ---------------------------------------------------------------- models
+
+BASELINE_FOREST = ml.ForestParams(num_trees=100, max_depth=ml.UNLIMITED_DEPTH, feature_subset="sqrt", seed=42)
+SEGMENT_FOREST = ml.ForestParams(num_trees=200, max_depth=20, feature_subset="sqrt", seed=42)
+BOOSTED = ml.BoostedParams(max_iter=200, max_depth=6, step_size=0.1, seed=42)
+# About 31 leaves per tree: a depth-5 tree has at most 32.
+BOOSTED_BALANCED = ml.BoostedParams(max_iter=200, max_depth=5, step_size=0.1, seed=42)
+TOP_K = 15
+
+F1_GRID = ev.grid(10, 85, 5, 100)
+FINE_F1_GRID = ev.grid(50, 925, 25, 1000)
+SEGMENT_GRID = ev.grid(5, 94, 1, 100)
+RECALL_FLOOR = 0.999
+
+# Forest search space (minimum split size has no MLlib equal and is left out).
+FOREST_GRID = {
+    "num_trees": [100, 200, 300],
+    "max_depth": [10, 20, 30, None],  # None: unlimited, MLlib's deepest trees
+    "min_instances_per_node": [1, 2, 4],
+    "feature_subset": ["sqrt", "log2", "all"],
+    "bootstrap": [True, False],
+}
+FOREST_SAMPLES = 50
+
+# Boosted search space. L1/L2 leaf penalties have no MLlib equal and are not offered.
+BOOSTED_GRID = {
+    "max_iter": [100, 200, 300, 500],
+    "max_depth": [3, 4, 5, 6, 7, 8],
+    "step_size": [0.01, 0.05, 0.1, 0.15, 0.2],
+    "subsampling_rate": [0.8, 0.9, 1.0],
+    "feature_subset": ["0.8", "0.9", "1.0"],
+    "positive_weight": [8, 9, 10, 11, 12],
+    "min_instances_per_node": [1, 3, 5, 7],
+    "min_info_gain": [0.0, 0.1, 0.2, 0.5],
+}
+BOOSTED_SAMPLES = 100
+
+
+def _model_sets(p: PreparedCalls, features: list[str], weight: str, positive_weight: float = 9.0):
+    """Assembled (train, test) frames of standardized ``features`` with a weight column."""
+    keep = set(features)
+    prep = Preparation(tuple(s for s in p.preparation.states if s.feature in keep))
+    table = prep.standardize(p.table)
+    weights = class_weights(p.train(), "label", positive_weight)
+    table = with_weight(table, weights, "label", weight)
+    assembled = ml.assemble(table, features, ["call_id", "label", "split", "fold", "weight"])
+    train = ml.checkpointed(assembled.where(F.col("split") == "train"))
+    return train, assembled.where(F.col("split") == "test")
+
+
+def train_and_score(p: PreparedCalls, features: list[str], params, weight: str = "balanced_weight"):
+    """Fit on train calls only and score the test calls: (model, scores)."""
+    train, test = _model_sets(p, features, weight)
+    model = ml.fit(train, params)
+    return model, ml.score(model, test, ["call_id", "label"])
+
+
+def importances_frame(spark: SparkSession, model, features: list[str]) -> DataFrame:
+    rows = ml.feature_importances(model, features)
+    df = spark.createDataFrame(rows, "feature string, importance double")
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature")).cast("int")
+    return df.select("feature", "importance", rank.alias("rank"))
+
+
+def top_k_features(importances: DataFrame, k: int = TOP_K) -> list[str]:
+    return [r["feature"] for r in importances.where(F.col("rank") <= k).orderBy("rank").collect()]
+
+
+def threshold_report(scores: DataFrame, grid: list[float], rule: str = "best_f1") -> DataFrame:
+    """One row: the chosen threshold and its test metrics, with the test AUC.
+
+    The scores are persisted while the sweep, the metrics and the AUC read
+    them; the chosen threshold and the AUC are single numbers.
+    """
+    scores = scores.persist()
+    try:
+        sweep = ev.threshold_sweep(scores, grid)
+        chosen = ev.best_f1_threshold(sweep) if rule == "best_f1" else ev.best_precision_at_recall(sweep, RECALL_FLOOR)
+        t = chosen.collect()[0]["threshold"]
+        metrics = ev.binary_metrics(scores, t).collect()[0]
+        auc = ev.roc_auc(scores).collect()[0]["auc"]
+    finally:
+        scores.unpersist()
+    row = (float(t), metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1"], auc)
+    return scores.sparkSession.createDataFrame(
+        [row], "threshold double, accuracy double, precision double, recall double, f1 double, auc double"
+    )
+
+
+def _forest_setting(values: dict) -> ml.ForestParams:
+    depth = ml.UNLIMITED_DEPTH if values["max_depth"] is None else values["max_depth"]
+    return ml.ForestParams(
+        num_trees=values["num_trees"], max_depth=depth, min_instances_per_node=values["min_instances_per_node"],
+        feature_subset=values["feature_subset"], bootstrap=values["bootstrap"], seed=42,
+    )
+
+
+def _setting_text(values: dict) -> str:
+    return ",".join(f"{k}={'unlimited' if v is None else str(v).lower()}" for k, v in values.items())
+
+
+def _search_table(spark: SparkSession, texts: list[str], means: list[float]) -> DataFrame:
+    df = spark.createDataFrame(list(zip(texts, means)), "setting string, mean_f1 double")
+    rank = F.row_number().over(Window.orderBy(F.desc("mean_f1"), "setting")).cast("int")
+    return df.select("setting", "mean_f1", rank.alias("rank"))
+
+
+def forest_random_search(spark: SparkSession, p: PreparedCalls, scores_path: str | None = None) -> DataFrame:
+    """50 sampled forest settings scored by 5-fold positive-class F1; the best is
+    refitted on all train calls and its test scores written to ``scores_path``."""
+    values = ml.sample_settings(FOREST_GRID, FOREST_SAMPLES, SPLIT_SEED)
+    settings = [_forest_setting(v) for v in values]
+    texts = [_setting_text(v) for v in values]
+    train, test = _model_sets(p, p.kept, "balanced_weight")
+    means = ml.cross_validated_f1(train, settings, FOLDS, weight="weight")
+    table = _search_table(spark, texts, means)
+    best = settings[texts.index(table.where("rank = 1").collect()[0]["setting"])]
+    scores = ml.score(ml.fit(train, best), test, ["call_id", "label"])
+    if scores_path:
+        scores.write.mode("overwrite").parquet(scores_path)
+    return table
+
+
+def _boosted_setting(values: dict) -> tuple[ml.BoostedParams, float]:
+    params = ml.BoostedParams(
+        max_iter=values["max_iter"], max_depth=values["max_depth"], step_size=values["step_size"],
+        subsampling_rate=values["subsampling_rate"], feature_subset=values["feature_subset"],
+        min_instances_per_node=values["min_instances_per_node"], min_info_gain=values["min_info_gain"], seed=42,
+    )
+    return params, float(values["positive_weight"])
+
+
+def boosted_random_search(spark: SparkSession, p: PreparedCalls, scores_path: str | None = None) -> DataFrame:
+    """100 sampled boosted-tree settings scored by 5-fold positive-class F1; the
+    best is refitted on all train calls and its test scores written."""
+    values = ml.sample_settings(BOOSTED_GRID, BOOSTED_SAMPLES, SPLIT_SEED)
+    sampled = [_boosted_setting(v) for v in values]
+    by_weight: dict[float, list[int]] = {}
+    for i, (_, w) in enumerate(sampled):
+        by_weight.setdefault(w, []).append(i)
+    means = [0.0] * len(sampled)
+    sets = {}
+    for w, idx in by_weight.items():
+        train, test = _model_sets(p, p.kept, "fixed_weight", positive_weight=w)
+        sets[w] = (train, test)
+        got = ml.cross_validated_f1(train, [sampled[i][0] for i in idx], FOLDS, weight="weight")
+        for i, m in zip(idx, got):
+            means[i] = m
+    texts = [_setting_text(v) for v in values]
+    table = _search_table(spark, texts, means)
+    best_i = texts.index(table.where("rank = 1").collect()[0]["setting"])
+    params, w = sampled[best_i]
+    train, test = sets[w]
+    scores = ml.score(ml.fit(train, params), test, ["call_id", "label"])
+    if scores_path:
+        scores.write.mode("overwrite").parquet(scores_path)
+    return table
+
+
+def model_comparison(
+    spark: SparkSession, calls: DataFrame, workspace: str, include_boosted_search: bool = False
+) -> DataFrame:
+    """Run the model experiments, choose each one's threshold on its test scores,
+    and compare accuracy, precision, recall and F1 against the baseline forest.
+
+    Experiments: baseline forest, tuned forest, top-15 forest, boosted,
+    boosted with balanced weights, segment forest, and with
+    ``include_boosted_search`` the tuned boosted trees (500 boosted fits).
+
+    Returns ``model, metric, threshold, value, delta_pp, winner`` where
+    ``winner`` marks the best model per metric (the first listed wins ties).
+    """
+    overall = prepare(overall_features(calls))
+    experiments: list[tuple[str, DataFrame, list[float], str]] = []
+    base_model, base = train_and_score(overall, overall.kept, BASELINE_FOREST)
+    experiments.append(("baseline_forest", base, F1_GRID, "best_f1"))
+    forest_random_search(spark, overall, f"{workspace}/tuned_forest")
+    experiments.append(("tuned_forest", spark.read.parquet(f"{workspace}/tuned_forest"), F1_GRID, "best_f1"))
+    top = top_k_features(importances_frame(spark, base_model, overall.kept))
+    experiments.append(("top15_forest", train_and_score(overall, top, BASELINE_FOREST)[1], F1_GRID, "best_f1"))
+    experiments.append(("boosted", train_and_score(overall, overall.kept, BOOSTED, "fixed_weight")[1], F1_GRID, "best_f1"))
+    experiments.append(("boosted_balanced", train_and_score(overall, overall.kept, BOOSTED_BALANCED)[1], F1_GRID, "best_f1"))
+    if include_boosted_search:
+        boosted_random_search(spark, overall, f"{workspace}/tuned_boosted")
+        experiments.append(
+            ("tuned_boosted", spark.read.parquet(f"{workspace}/tuned_boosted"), FINE_F1_GRID, "recall_floor")
+        )
+    seg = prepare(segment_features(calls))
+    experiments.append(
+        ("segment_forest", train_and_score(seg, seg.kept, SEGMENT_FOREST)[1], SEGMENT_GRID, "recall_floor")
+    )
+
+    scores = None
+    chosen = None
+    for name, sc, grid, rule in experiments:
+        s = sc.select(F.lit(name).alias("model"), "call_id", "label", "score")
+        sweep = ev.threshold_sweep(s, grid, by=["model"])
+        if rule == "best_f1":
+            pick = ev.best_f1_threshold(sweep, by=["model"]).select("model", "threshold")
+        else:
+            pick = ev.best_precision_at_recall(sweep.drop("model"), RECALL_FLOOR).select(
+                F.lit(name).alias("model"), "threshold"
+            )
+        scores = s if scores is None else scores.unionByName(s)
+        chosen = pick if chosen is None else chosen.unionByName(pick)
+    comparison = ev.compare_models(scores, chosen, baseline="baseline_forest")
+    order = [name for name, *_ in experiments]
+    winners = ev.best_model_per_metric(comparison, order).select("metric", "model", F.lit(True).alias("winner"))
+    return comparison.join(winners, ["metric", "model"], "left").select(
+        "model", "metric", "threshold", "value", "delta_pp", F.coalesce("winner", F.lit(False)).alias("winner")
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -520,3 +740,60 @@ SELECT feature, median, mean, sd, CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS sd_us
 
 IMPUTED_FEATURES_SQL = _PREPARE_SQL + "SELECT call_id, split, feature, imputed AS value FROM prepared"
 STANDARDIZED_FEATURES_SQL = _PREPARE_SQL + "SELECT call_id, split, feature, scaled AS value FROM prepared"
+
+
+def call_forest_baseline_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = prepare(overall_features(_calls(spark, tables_dir)))
+    return train_and_score(p, p.kept, BASELINE_FOREST)[1]
+
+
+def call_boosted_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = prepare(overall_features(_calls(spark, tables_dir)))
+    return train_and_score(p, p.kept, BOOSTED, "fixed_weight")[1]
+
+
+def call_boosted_balanced_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = prepare(overall_features(_calls(spark, tables_dir)))
+    return train_and_score(p, p.kept, BOOSTED_BALANCED)[1]
+
+
+def call_feature_importances_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = prepare(overall_features(_calls(spark, tables_dir)))
+    model, _ = train_and_score(p, p.kept, BASELINE_FOREST)
+    return importances_frame(spark, model, p.kept)
+
+
+def call_top15_forest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = prepare(overall_features(_calls(spark, tables_dir)))
+    model, _ = train_and_score(p, p.kept, BASELINE_FOREST)
+    top = top_k_features(importances_frame(spark, model, p.kept))
+    if p.kept:
+        log.info("top-%d forest removes %.1f%% of kept features", TOP_K, 100 * (len(p.kept) - len(top)) / len(p.kept))
+    return train_and_score(p, top, BASELINE_FOREST)[1]
+
+
+def call_segment_forest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = prepare(segment_features(_calls(spark, tables_dir)))
+    return train_and_score(p, p.kept, SEGMENT_FOREST)[1]
+
+
+def call_classifier_baseline_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole baseline job: one row of test metrics at the best-F1 threshold."""
+    p = prepare(overall_features(_calls(spark, tables_dir)))
+    _, scores = train_and_score(p, p.kept, BASELINE_FOREST)
+    report = threshold_report(scores, F1_GRID)
+    return report.select("*", F.lit(len(p.kept)).cast("int").alias("n_features"))
+
+
+def call_forest_random_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = prepare(overall_features(_calls(spark, tables_dir)))
+    return forest_random_search(spark, p, fresh_folder(spark, "forest_search_scores"))
+
+
+def call_boosted_random_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = prepare(overall_features(_calls(spark, tables_dir)))
+    return boosted_random_search(spark, p, fresh_folder(spark, "boosted_search_scores"))
+
+
+def call_model_comparison_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_comparison(spark, _calls(spark, tables_dir), fresh_folder(spark, "model_comparison"))
