@@ -2,10 +2,8 @@
 
 Training data is a DataFrame with feature columns, a 0/1 label and a weight
 column. Features are assembled into one vector column early, so wide
-feature sets stay compact. The assembled training set is checkpointed to the
-session's checkpoint folder before fitting: the learners make many passes
-over it, and a lost executor then re-reads the checkpoint instead of
-re-running feature extraction.
+feature sets stay compact. The assembled training set is laid out canonically
+and checkpointed before fitting (see ``training_set``).
 
 Scores are the model's probability of label 1; the default prediction is 1
 only when the score is above 0.5 (exactly 0.5 gives 0).
@@ -43,19 +41,20 @@ def assemble(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> Dat
 ROWS_PER_PARTITION = 100_000
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder, with lineage cut.
+def training_set(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in a canonical layout, written to the checkpoint folder.
 
-    The copy is cut into about one partition per ``ROWS_PER_PARTITION`` rows:
-    tree learners run several jobs per round, and on a small training set
-    the per-task overhead of many near-empty partitions would dominate.
+    Bootstrap sampling and row subsampling follow partition and row order,
+    so the rows are hash-partitioned on ``key`` into a count-derived number
+    of partitions (about ``ROWS_PER_PARTITION`` rows each) and sorted on
+    ``key`` within them: the same rows always give the same layout, however
+    the upstream plan was executed, and the same seed gives the same model.
+    The checkpoint cuts the lineage, so a lost executor re-reads the
+    training set instead of re-running feature extraction.
     """
     checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    wanted = max(1, -(-saved.count() // ROWS_PER_PARTITION))
-    if wanted < saved.rdd.getNumPartitions():
-        saved = saved.coalesce(wanted)
-    return saved
+    parts = max(1, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(parts, key).sortWithinPartitions(key).checkpoint(eager=True)
 
 
 @dataclass(frozen=True)
@@ -113,9 +112,14 @@ class BoostedParams:
 
 
 def fit(train: DataFrame, params: ForestParams | BoostedParams, label: str = "label", weight: str | None = "weight"):
-    """Fit on an assembled training set (``features``, label and weight)."""
+    """Fit on an assembled training set (``features``, label and weight).
+
+    Returns a copy of the fitted model without its training summary: the
+    summary refers to the session, which must not travel with the model's
+    scoring function to the executors.
+    """
     data = train.withColumn(label, F.col(label).cast("double"))
-    return params.estimator(label, weight).fit(data)
+    return params.estimator(label, weight).fit(data).copy()
 
 
 def score(model, df: DataFrame, keep: Sequence[str]) -> DataFrame:

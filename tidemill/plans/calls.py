@@ -35,7 +35,7 @@ from tidemill.operators.features import (
 )
 from tidemill.operators.profiling import class_distribution, column_profile, preview, table_shape
 from tidemill.sources.tables import read_source
-from tidemill.workspace import fresh_folder
+from tidemill.workspace import checkpoint_root, fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -258,11 +258,13 @@ class PreparedCalls:
 def prepare(features: CallFeatures) -> PreparedCalls:
     """Split, prune on train, and fit medians, means and sds on train.
 
-    The split feature table is persisted: pruning, fitting and every model
-    read it again.
+    The split feature table is checkpointed: pruning, fitting and every model
+    read it again, and cutting the lineage keeps the parsing out of later
+    plans (and out of their recomputation when an executor is lost).
     """
     split = split_calls(features.wide).select("call_id", "split", "fold")
-    table = features.wide.join(split, "call_id", "inner").persist()
+    checkpoint_root(features.wide.sparkSession)
+    table = features.wide.join(split, "call_id", "inner").checkpoint(eager=True)
     train = table.where(F.col("split") == "train")
     pruning = prune_features(train, features.names, SPARSE_LIMIT)
     kept_set = {r["feature"] for r in pruning.where("kept").collect()}
@@ -316,7 +318,7 @@ def _model_sets(p: PreparedCalls, features: list[str], weight: str, positive_wei
     weights = class_weights(p.train(), "label", positive_weight)
     table = with_weight(table, weights, "label", weight)
     assembled = ml.assemble(table, features, ["call_id", "label", "split", "fold", "weight"])
-    train = ml.checkpointed(assembled.where(F.col("split") == "train"))
+    train = ml.training_set(assembled.where(F.col("split") == "train"), "call_id")
     return train, assembled.where(F.col("split") == "test")
 
 
