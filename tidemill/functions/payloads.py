@@ -18,6 +18,28 @@ def parse_payload(text: str | Column) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+def variant_type(variant: Column, path: str = "$") -> Column:
+    """The variant type name at ``path`` (``BIGINT``, ``STRING``, ``OBJECT<...>``,
+    ``ARRAY<...>``, ``VOID`` for JSON null, ...); SQL NULL when absent."""
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+
+
+def is_kind(type_name: Column, kind: str) -> Column:
+    """True when a ``variant_type`` value is of the JSON ``kind``
+    (``object``, ``array``, ``string``, ``integer``, ``null``)."""
+    if kind == "object":
+        return type_name.startswith("OBJECT")
+    if kind == "array":
+        return type_name.startswith("ARRAY")
+    if kind == "string":
+        return type_name == "STRING"
+    if kind == "integer":
+        return type_name == "BIGINT"
+    if kind == "null":
+        return type_name == "VOID"
+    raise ValueError(f"unknown JSON kind {kind!r}")
+
+
 def json_kind(variant: Column, path: str = "$") -> Column:
     """The JSON kind at ``path``: ``object``, ``array``, ``string``, ``integer``,
     ``number``, ``boolean``, ``null``, or SQL NULL when the path is absent."""

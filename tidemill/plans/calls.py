@@ -34,7 +34,7 @@ from tidemill.operators.features import (
     with_weight,
 )
 from tidemill.operators.profiling import class_distribution, column_profile, preview, table_shape
-from tidemill.sources.tables import read_source
+from tidemill.sources.tables import read_source, spread
 from tidemill.workspace import checkpoint_root, fresh_folder
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ SPARSE_LIMIT = 0.95
 def parse_calls(calls: DataFrame) -> DataFrame:
     """``call_id, label`` plus ``p_<cell>`` (parsed struct) and ``s_<cell>``
     (segments as dicts) for each cell column."""
-    parsed = calls.select(
+    parsed = spread(calls).select(
         "call_id", "label", *CELL_COLUMNS, *[parse_dict_cell(F.col(c)).alias(f"p_{c}") for c in CELL_COLUMNS]
     )
     return parsed.withColumns({f"s_{c}": segment_maps(F.col(f"p_{c}.segments")) for c in SEGMENT_COLUMNS})

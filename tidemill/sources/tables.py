@@ -44,3 +44,16 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Name a relation so SQL can query it; nothing is stored."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    For CPU-heavy row work (parsing JSON or dict text) on an input that was
+    scanned as a few large splits. An input that already has enough
+    partitions is returned unchanged, so large scans are never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

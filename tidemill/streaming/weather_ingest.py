@@ -14,11 +14,10 @@ there is no watermark because nothing is aggregated over event time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from tidemill.plans.weather import HISTORY_SCHEMA, flatten_observations, validate_payloads
+from tidemill.plans.weather import HISTORY_SCHEMA, flatten_observations, keep_rows, validate_payloads
 
 LANDING_SCHEMA = StructType(
     [
@@ -40,7 +39,7 @@ def _batch_writer(history_path: str, quarantine_path: str):
             flatten_observations(validated).write.mode("overwrite").parquet(
                 f"{history_path}/batch_id={batch_id}"
             )
-            validated.where(F.col("fault").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
+            keep_rows(validated, valid=False).select(*QUARANTINE_COLUMNS).write.mode(
                 "overwrite"
             ).parquet(f"{quarantine_path}/batch_id={batch_id}")
         finally:
