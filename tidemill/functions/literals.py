@@ -53,3 +53,8 @@ def segment_maps(segments: Column) -> Column:
 def as_number(value_text: Column) -> Column:
     """A leaf value as a double; NULL for null, absent or non-numeric text."""
     return value_text.try_cast("double")
+
+
+def map_key_count(m: Column) -> Column:
+    """Number of keys of a map; NULL for a NULL map."""
+    return F.when(m.isNotNull(), F.size(m)).cast("int")

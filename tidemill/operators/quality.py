@@ -101,3 +101,73 @@ def check_report(checks: Iterable[Check]) -> DataFrame:
         report = report.unionByName(part)
     status: Column = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
     return report.withColumn("status", status)
+
+
+@dataclass(frozen=True)
+class TableContract:
+    """Declared rules of a table, checked on rows before they are written.
+
+    * ``not_null``: columns that must hold a value;
+    * ``max_length``: text columns with a limit in characters (blanks count);
+    * ``defaults``: values used for a column the insert left out, where the
+      rows carry the left-out column names in the array ``omitted_column``
+      (an explicit NULL is not defaulted);
+    * ``unique``: columns whose non-null values may not repeat across rows.
+    """
+
+    not_null: tuple[str, ...] = ()
+    max_length: tuple[tuple[str, int], ...] = ()
+    defaults: tuple[tuple[str, object], ...] = ()
+    unique: tuple[str, ...] = ()
+    omitted_column: str = "omitted"
+
+    def with_defaults(self, rows: DataFrame) -> DataFrame:
+        """Rows with the declared defaults filled in where the column was left out."""
+        if not self.defaults:
+            return rows
+        replaced = {}
+        for column, value in self.defaults:
+            left_out = F.coalesce(F.array_contains(F.col(self.omitted_column), column), F.lit(False))
+            replaced[column] = F.when(left_out, F.lit(value).cast(rows.schema[column].dataType)).otherwise(
+                F.col(column)
+            )
+        return rows.withColumns(replaced)
+
+    def row_rules(self) -> Column:
+        """Array of the NOT NULL and length rules a row breaks (empty when none)."""
+        checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in self.not_null]
+        checks += [F.when(F.length(F.col(c)) > n, F.lit(f"too_long:{c}")) for c, n in self.max_length]
+        if not checks:
+            return F.array().cast("array<string>")
+        return F.filter(F.array(*checks), lambda r: r.isNotNull())
+
+    def violations(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """One row per input row and broken rule: ``ids..., rule``.
+
+        Row rules are column expressions. A unique column is checked by
+        counting each non-null value (a partial aggregate, safe for a hot
+        value) and semi-joining the repeated values back; a verbatim repeated
+        row counts as another holder.
+        """
+        rows = self.with_defaults(rows)
+        out = rows.select(*ids, F.explode(self.row_rules()).alias("rule"))
+        for column in self.unique:
+            repeated = (
+                rows.where(F.col(column).isNotNull())
+                .groupBy(column)
+                .agg(F.count(F.lit(1)).alias("__holders"))
+                .where(F.col("__holders") > 1)
+                .select(column)
+            )
+            dup = rows.join(repeated, column, "left_semi").select(*ids, F.lit(f"unique:{column}").alias("rule"))
+            out = out.unionByName(dup)
+        return out
+
+    def loadable(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Rows of the batches in which no row breaks a NOT NULL or length rule.
+
+        Unique rules are reported by ``violations`` but not enforced here.
+        """
+        rows = self.with_defaults(rows)
+        failing = rows.where(F.size(self.row_rules()) > 0).select(batch).distinct()
+        return rows.join(failing, batch, "left_anti")

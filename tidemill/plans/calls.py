@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemill.functions.literals import as_number, cell_parsed, parse_dict_cell, segment_maps
+from tidemill.functions.literals import as_number, cell_parsed, map_key_count, parse_dict_cell, segment_maps
 from tidemill.operators import evaluation as ev
 from tidemill.operators import models as ml
 from tidemill.operators.features import (
@@ -77,16 +77,12 @@ def dict_parse_report(calls: DataFrame) -> DataFrame:
         ]
     )
     exploded = parsed.select("call_id", F.inline(cells))
-
-    def n_keys(m: Column) -> Column:
-        return F.when(m.isNotNull(), F.size(m)).cast("int")
-
     return exploded.select(
         "call_id",
         "cell",
         "parsed",
-        n_keys(F.col("overall")).alias("n_overall_keys"),
-        n_keys(F.col("segments")).alias("n_segments"),
+        map_key_count(F.col("overall")).alias("n_overall_keys"),
+        map_key_count(F.col("segments")).alias("n_segments"),
         "corrupt_text",
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.profiling import table_shape
+from tidemill.operators.projections import filter_equals, select_rename
 from tidemill.sources.files import read_csv_strings, write_parquet
 from tidemill.sources.tables import read_source
 
@@ -22,15 +23,18 @@ log = logging.getLogger(__name__)
 RED = "RED"
 
 
-def red_violations(inspections: DataFrame) -> DataFrame:
+def red_violations(
+    inspections: DataFrame, name_column: str = "name", type_column: str = "violation_type"
+) -> DataFrame:
     """``name, total_red_violations``: rows whose type is exactly ``RED``, per exact name.
 
     Names are compared exactly; NULL is its own group. Businesses without a
-    RED row are absent.
+    RED row are absent. The source column names may be given as in the file
+    header (for example ``Name`` and ``Violation Type``).
     """
+    rows = select_rename(inspections, {name_column: "name", type_column: "violation_type"})
     return (
-        inspections.select(F.col("name"), F.col("violation_type"))
-        .where(F.col("violation_type") == F.lit(RED))
+        filter_equals(rows, "violation_type", RED)
         .groupBy("name")
         .agg(F.count(F.lit(1)).alias("total_red_violations"))
     )

@@ -6,17 +6,19 @@ email at most 300; ``score`` defaults to 0 when the statement leaves it out
 (an explicit NULL is still a violation); email is declared UNIQUE but the
 store does not enforce it on insert.
 
-The checks are column expressions over each row, plus one aggregate for email
-repeats. A batch is loaded only if none of its rows breaks a NOT NULL or
-length rule, which is an anti join against the failing batch ids.
+The rules are declared once as a ``TableContract``. Row rules are column
+expressions; email repeats take one aggregate. A batch is loaded only if none
+of its rows breaks a NOT NULL or length rule, which is an anti join against
+the failing batch ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
+from tidemill.operators.quality import TableContract
 from tidemill.sources.tables import append_rows, ensure_table, read_source, read_table
 from tidemill.workspace import fresh_folder
 
@@ -31,53 +33,23 @@ STUDENT_TABLE_SCHEMA = StructType(
     ]
 )
 
-NOT_NULL = ["student_id", "fname", "lname", "email", "subject", "score"]
-MAX_LENGTH = {"fname": 255, "lname": 255, "email": 300, "subject": 255}
-SCORE_DEFAULT = 0
-
-
-def with_defaults(rows: DataFrame) -> DataFrame:
-    """Apply the column default: ``score`` is 0 where the statement omitted it."""
-    omitted = F.coalesce(F.array_contains(F.col("omitted"), "score"), F.lit(False))
-    return rows.withColumn(
-        "score", F.when(omitted, F.lit(SCORE_DEFAULT).cast("bigint")).otherwise(F.col("score"))
-    )
-
-
-def _row_rules() -> Column:
-    """Array of the NOT NULL and length rules a row breaks (may be empty)."""
-    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL]
-    checks += [F.when(F.length(F.col(c)) > n, F.lit(f"too_long:{c}")) for c, n in MAX_LENGTH.items()]
-    return F.filter(F.array(*checks), lambda r: r.isNotNull())
+# The student table's declared rules.
+STUDENT_CONTRACT = TableContract(
+    not_null=("student_id", "fname", "lname", "email", "subject", "score"),
+    max_length=(("fname", 255), ("lname", 255), ("email", 300), ("subject", 255)),
+    defaults=(("score", 0),),
+    unique=("email",),
+)
 
 
 def contract_violations(rows: DataFrame) -> DataFrame:
-    """One row per input row and broken rule: ``batch_id, row_no, rule``.
-
-    Email repeats are found by counting each non-null email (a partial
-    aggregate, safe for a hot address) and semi-joining the repeated ones
-    back; a verbatim repeated row counts as another holder.
-    """
-    rows = with_defaults(rows)
-    per_row = rows.select("batch_id", "row_no", F.explode(_row_rules()).alias("rule"))
-    repeated = (
-        rows.where(F.col("email").isNotNull())
-        .groupBy("email")
-        .agg(F.count(F.lit(1)).alias("holders"))
-        .where(F.col("holders") > 1)
-        .select("email")
-    )
-    email_rows = rows.join(repeated, "email", "left_semi").select(
-        "batch_id", "row_no", F.lit("unique:email").alias("rule")
-    )
-    return per_row.unionByName(email_rows)
+    """One row per input row and broken rule: ``batch_id, row_no, rule``."""
+    return STUDENT_CONTRACT.violations(rows, ["batch_id", "row_no"])
 
 
 def loadable_rows(rows: DataFrame) -> DataFrame:
     """Rows of batches in which no row breaks a NOT NULL or length rule, as table rows."""
-    rows = with_defaults(rows)
-    failing = rows.where(F.size(_row_rules()) > 0).select("batch_id").distinct()
-    good = rows.join(failing, "batch_id", "left_anti")
+    good = STUDENT_CONTRACT.loadable(rows, "batch_id")
     return good.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in STUDENT_TABLE_SCHEMA.fields]
     )

@@ -40,6 +40,15 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def materialize_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Rebuild the catalog table ``name`` in full from ``df`` (at ``path`` if given)."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Name a relation so SQL can query it; nothing is stored."""
     df.createOrReplaceTempView(name)
