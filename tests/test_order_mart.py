@@ -99,3 +99,22 @@ def test_checks_catch_planted_faults(spark):
     report = q.check_report([q.Check("u", q.check_unique(fct, "order_key")), q.Check("w", fct, "warn"),
                              q.Check("ok", fct.where("false"))])
     assert {r.check_name: r.status for r in report.collect()} == {"u": "error", "w": "warn", "ok": "pass"}
+
+
+def test_written_tables_are_sorted_by_order_date(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from tidemill.sources.tables import read_source
+    from tidemill.workspace import fresh_folder
+
+    root = fresh_folder(spark, "test_sorted")
+    om.build_order_mart(spark, read_source(spark, sf001, "order_headers"), read_source(spark, sf001, "order_lines"), root)
+    for table in ("order_items", "fct_orders"):
+        parts = sorted(glob.glob(f"{root}/{table}/part-*.parquet"))
+        dates = [d for p in parts for d in pq.read_table(p, columns=["order_date"]).column(0).to_pylist()]
+        present = [d for d in dates if d is not None]
+        assert present == sorted(present) and len(dates) > 0
+    report = {r.check_name: r.status for r in spark.read.parquet(f"{root}/check_report").collect()}
+    assert len(report) == 9 and report["source_orders_key_unique"] == "error"

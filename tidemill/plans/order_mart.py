@@ -143,8 +143,14 @@ def fct_orders(orders: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def sort_by_order_date(df: DataFrame) -> DataFrame:
-    """Ascending by ``order_date``; applied only to written output."""
-    return df.orderBy("order_date")
+    """Ascending by ``order_date``; applied only to written output.
+
+    The order key (and line number, where present) break ties, which lets
+    the range partitioner split a date that holds a large share of the rows
+    across several tasks instead of one.
+    """
+    keys = ["order_date", "order_key"] + (["line_number"] if "line_number" in df.columns else [])
+    return df.orderBy(*keys)
 
 
 # ---------------------------------------------------------------- checks
