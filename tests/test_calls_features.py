@@ -35,7 +35,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, odd_dir, query, sql):
+def test_matches_expected_sql(spark, sf001, odd_dir, query, sql):
     for d in (sf001, odd_dir):
         assert_matches_sql(query(spark, d), d, sql, digits=6)
 

@@ -11,7 +11,7 @@ from tidemill.workspace import fresh_folder
 from tests.oracle import assert_matches_sql
 
 
-def test_counts_match_reference_sql(spark, sf001):
+def test_counts_match_expected_sql(spark, sf001):
     df = ins.red_violations(read_source(spark, sf001, "inspection_rows"))
     assert_matches_sql(df, sf001, ins.RED_VIOLATIONS_SQL)
 

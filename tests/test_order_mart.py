@@ -1,4 +1,4 @@
-"""The order mart against its reference SQL, plus hand-built edge cases."""
+"""The order mart against its expected-result SQL, plus hand-built edge cases."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_expected_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
 
 

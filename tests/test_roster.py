@@ -41,7 +41,7 @@ def test_messages(spark):
     assert by_key[(3, 11)].name == "Ye Guangfu"
 
 
-def test_matches_reference_sql(spark, sf001, odd_dir):
+def test_matches_expected_sql(spark, sf001, odd_dir):
     for d in (sf001, odd_dir):
         assert_matches_sql(ro.roster_payload_or_default_query(spark, d), d, ro.ROSTER_DECISIONS_SQL)
         assert_matches_sql(ro.roster_messages_job_query(spark, d), d, ro.ROSTER_MESSAGES_SQL)

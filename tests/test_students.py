@@ -60,7 +60,7 @@ def test_load_rejects_failing_batches_whole(spark):
     }
 
 
-def test_matches_reference_sql(spark, sf001, odd_dir):
+def test_matches_expected_sql(spark, sf001, odd_dir):
     for d in (sf001, odd_dir):
         assert_matches_sql(st.student_contract_violations_query(spark, d), d, st.STUDENT_VIOLATIONS_SQL)
         assert_matches_sql(st.student_load_job_query(spark, d), d, st.STUDENT_TABLE_SQL)

@@ -8,7 +8,7 @@
   train; ``impute`` and ``standardize`` apply them to any split.
 * ``class_weights`` -- balanced and fixed per-class weights.
 
-Fitted state holds one small record per feature. It lives on the driver like
+Fitted state holds one small record per feature. It lives on the Spark driver like
 any fitted model's parameters and is applied as literal column expressions,
 so applying it needs no join and no shuffle.
 """

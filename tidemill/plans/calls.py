@@ -573,7 +573,7 @@ def call_class_weights_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_weights(train, "label")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 #
 # DuckDB statements over ``call_records``. Dict literals become JSON by the
 # same token rewrite, then single quotes are swapped for double quotes (the

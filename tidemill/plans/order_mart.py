@@ -332,7 +332,7 @@ def order_mart_check_report_query(spark: SparkSession, tables_dir: str) -> DataF
     return check_report(mart_checks(headers, lines, staged, fct.checkpoint(eager=True)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 #
 # DuckDB statements over the raw tables registered as views under their own
 # names. Tests run them beside the Spark jobs and compare the results.
