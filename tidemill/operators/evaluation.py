@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemill.operators.joins import join_lookup
+from tidemill.operators.quantiles import exact_quantiles
 
 METRICS = ["accuracy", "precision", "recall", "f1"]
 AUC_BUCKETS = 1000
@@ -370,11 +371,12 @@ def _box_from_quartiles(scores: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 def score_box_stats(scores: DataFrame) -> DataFrame:
     """Per label: exact quartiles (linear interpolation), whiskers at the
-    furthest scores within 1.5 IQR, and the number of scores beyond them."""
-    q = scores.where(F.col("score").isNotNull()).groupBy("label").agg(
-        F.percentile("score", [0.25, 0.5, 0.75]).alias("q")
-    )
-    quartiles = q.select("label", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    furthest scores within 1.5 IQR, and the number of scores beyond them.
+
+    Quartiles come from ``exact_quantiles``, so no class's scores are held
+    in one task."""
+    q = exact_quantiles(scores, ["label"], "score", [0.25, 0.5, 0.75])
+    quartiles = q.select("label", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     return _box_from_quartiles(scores, quartiles)
 
 

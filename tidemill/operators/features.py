@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from tidemill.operators.joins import join_lookup
 from tidemill.operators.profiling import column_profile
+from tidemill.operators.quantiles import exact_quantiles
 
 HASH_BUCKET_CHARS = 3  # 16**3 = 4096 hash buckets per class
 
@@ -157,13 +158,13 @@ class Preparation:
 def exact_medians(train: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each feature's non-null values (middle pair averaged).
 
-    Computed in long form grouped by feature, so features are spread over
-    tasks; each group keeps the feature's distinct values with their counts.
+    Computed in long form grouped by feature with ``exact_quantiles``, which
+    orders only a narrow band of values around each feature's middle rank.
     """
     if not features:
         return {}
-    long = to_long(train, [], features).where(F.col("value").isNotNull())
-    got = {r["feature"]: r["median"] for r in long.groupBy("feature").agg(F.median("value").alias("median")).collect()}
+    long = to_long(train, [], features)
+    got = {r["feature"]: r["q0"] for r in exact_quantiles(long, ["feature"], "value", [0.5]).collect()}
     return {f: got.get(f) for f in features}
 
 
