@@ -88,3 +88,34 @@ def test_sampled_settings_are_distinct_and_repeat():
     assert a == ml.sample_settings(c.FOREST_GRID, 50, 42)
     assert len({tuple(sorted(s.items(), key=lambda kv: kv[0])) for s in a}) == 50
     assert len({c._setting_text(s) for s in a}) == 50
+
+
+def test_searches_and_comparison_end_to_end(spark, sf001):
+    from tidemill.workspace import fresh_folder
+
+    calls = _calls(spark, sf001)
+    p = c.prepare(c.overall_features(calls))
+    forest_grid = {"num_trees": [3, 5], "max_depth": [2, None], "min_instances_per_node": [1],
+                   "feature_subset": ["sqrt"], "bootstrap": [True]}
+    root = fresh_folder(spark, "test_search")
+    table = c.forest_random_search(spark, p, f"{root}/f", forest_grid, 3).collect()
+    assert sorted(r["rank"] for r in table) == [1, 2, 3]
+    assert all(0.0 <= r.mean_f1 <= 1.0 for r in table)
+    assert spark.read.parquet(f"{root}/f").count() == p.test().count()
+    boosted_grid = {"max_iter": [2, 3], "max_depth": [2], "step_size": [0.1], "subsampling_rate": [1.0],
+                    "feature_subset": ["1.0"], "positive_weight": [8, 9], "min_instances_per_node": [1],
+                    "min_info_gain": [0.0]}
+    table = c.boosted_random_search(spark, p, f"{root}/b", boosted_grid, 3).collect()
+    assert len({r.setting for r in table}) == 3 and {r["rank"] for r in table} == {1, 2, 3}
+    quick = c.ExperimentSettings(
+        baseline=SMALL_FOREST, segment=SMALL_FOREST, boosted=SMALL_BOOSTED, boosted_balanced=SMALL_BOOSTED,
+        forest_grid=tuple(forest_grid.items()), forest_samples=2,
+        boosted_grid=tuple(boosted_grid.items()), boosted_samples=2,
+    )
+    cmp = c.model_comparison(spark, calls, f"{root}/cmp", include_boosted_search=True, settings=quick).collect()
+    models = {r.model for r in cmp}
+    assert models == {"baseline_forest", "tuned_forest", "top15_forest", "boosted", "boosted_balanced",
+                      "tuned_boosted", "segment_forest"}
+    assert len(cmp) == 7 * 4
+    assert sum(r.winner for r in cmp) == 4
+    assert all(r.delta_pp == 0.0 for r in cmp if r.model == "baseline_forest")

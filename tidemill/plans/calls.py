@@ -375,10 +375,17 @@ def _search_table(spark: SparkSession, texts: list[str], means: list[float]) ->
     return df.select("setting", "mean_f1", rank.alias("rank"))
 
 
-def forest_random_search(spark: SparkSession, p: PreparedCalls, scores_path: str | None = None) -> DataFrame:
-    """50 sampled forest settings scored by 5-fold positive-class F1; the best is
-    refitted on all train calls and its test scores written to ``scores_path``."""
-    values = ml.sample_settings(FOREST_GRID, FOREST_SAMPLES, SPLIT_SEED)
+def forest_random_search(
+    spark: SparkSession,
+    p: PreparedCalls,
+    scores_path: str | None = None,
+    grid: dict = FOREST_GRID,
+    samples: int = FOREST_SAMPLES,
+) -> DataFrame:
+    """``samples`` forest settings from ``grid`` (50 by default) scored by 5-fold
+    positive-class F1; the best is refitted on all train calls and its test
+    scores written to ``scores_path``."""
+    values = ml.sample_settings(grid, samples, SPLIT_SEED)
     settings = [_forest_setting(v) for v in values]
     texts = [_setting_text(v) for v in values]
     train, test = _model_sets(p, p.kept, "balanced_weight")
@@ -400,10 +407,18 @@ def _boosted_setting(values: dict) -> tuple[ml.BoostedParams, float]:
     return params, float(values["positive_weight"])
 
 
-def boosted_random_search(spark: SparkSession, p: PreparedCalls, scores_path: str | None = None) -> DataFrame:
-    """100 sampled boosted-tree settings scored by 5-fold positive-class F1; the
-    best is refitted on all train calls and its test scores written."""
-    values = ml.sample_settings(BOOSTED_GRID, BOOSTED_SAMPLES, SPLIT_SEED)
+def boosted_random_search(
+    spark: SparkSession,
+    p: PreparedCalls,
+    scores_path: str | None = None,
+    grid: dict = BOOSTED_GRID,
+    samples: int = BOOSTED_SAMPLES,
+) -> DataFrame:
+    """``samples`` boosted-tree settings from ``grid`` (100 by default) scored by
+    5-fold positive-class F1; the best is refitted on all train calls and its
+    test scores written. Each positive weight gets its own weighted training
+    set."""
+    values = ml.sample_settings(grid, samples, SPLIT_SEED)
     sampled = [_boosted_setting(v) for v in values]
     by_weight: dict[float, list[int]] = {}
     for i, (_, w) in enumerate(sampled):
@@ -427,8 +442,26 @@ def boosted_random_search(spark: SparkSession, p: PreparedCalls, scores_path: st
     return table
 
 
+@dataclass(frozen=True)
+class ExperimentSettings:
+    """Trainer settings of the model experiments."""
+
+    baseline: ml.ForestParams = BASELINE_FOREST
+    segment: ml.ForestParams = SEGMENT_FOREST
+    boosted: ml.BoostedParams = BOOSTED
+    boosted_balanced: ml.BoostedParams = BOOSTED_BALANCED
+    forest_grid: tuple = tuple(FOREST_GRID.items())
+    forest_samples: int = FOREST_SAMPLES
+    boosted_grid: tuple = tuple(BOOSTED_GRID.items())
+    boosted_samples: int = BOOSTED_SAMPLES
+
+
 def model_comparison(
-    spark: SparkSession, calls: DataFrame, workspace: str, include_boosted_search: bool = False
+    spark: SparkSession,
+    calls: DataFrame,
+    workspace: str,
+    include_boosted_search: bool = False,
+    settings: ExperimentSettings = ExperimentSettings(),
 ) -> DataFrame:
     """Run the model experiments, choose each one's threshold on its test scores,
     and compare accuracy, precision, recall and F1 against the baseline forest.
@@ -440,24 +473,33 @@ def model_comparison(
     Returns ``model, metric, threshold, value, delta_pp, winner`` where
     ``winner`` marks the best model per metric (the first listed wins ties).
     """
+    cfg = settings
     overall = prepare(overall_features(calls))
     experiments: list[tuple[str, DataFrame, list[float], str]] = []
-    base_model, base = train_and_score(overall, overall.kept, BASELINE_FOREST)
+    base_model, base = train_and_score(overall, overall.kept, cfg.baseline)
     experiments.append(("baseline_forest", base, F1_GRID, "best_f1"))
-    forest_random_search(spark, overall, f"{workspace}/tuned_forest")
+    forest_random_search(
+        spark, overall, f"{workspace}/tuned_forest", dict(cfg.forest_grid), cfg.forest_samples
+    )
     experiments.append(("tuned_forest", spark.read.parquet(f"{workspace}/tuned_forest"), F1_GRID, "best_f1"))
     top = top_k_features(importances_frame(spark, base_model, overall.kept))
-    experiments.append(("top15_forest", train_and_score(overall, top, BASELINE_FOREST)[1], F1_GRID, "best_f1"))
-    experiments.append(("boosted", train_and_score(overall, overall.kept, BOOSTED, "fixed_weight")[1], F1_GRID, "best_f1"))
-    experiments.append(("boosted_balanced", train_and_score(overall, overall.kept, BOOSTED_BALANCED)[1], F1_GRID, "best_f1"))
+    experiments.append(("top15_forest", train_and_score(overall, top, cfg.baseline)[1], F1_GRID, "best_f1"))
+    experiments.append(
+        ("boosted", train_and_score(overall, overall.kept, cfg.boosted, "fixed_weight")[1], F1_GRID, "best_f1")
+    )
+    experiments.append(
+        ("boosted_balanced", train_and_score(overall, overall.kept, cfg.boosted_balanced)[1], F1_GRID, "best_f1")
+    )
     if include_boosted_search:
-        boosted_random_search(spark, overall, f"{workspace}/tuned_boosted")
+        boosted_random_search(
+            spark, overall, f"{workspace}/tuned_boosted", dict(cfg.boosted_grid), cfg.boosted_samples
+        )
         experiments.append(
             ("tuned_boosted", spark.read.parquet(f"{workspace}/tuned_boosted"), FINE_F1_GRID, "recall_floor")
         )
     seg = prepare(segment_features(calls))
     experiments.append(
-        ("segment_forest", train_and_score(seg, seg.kept, SEGMENT_FOREST)[1], SEGMENT_GRID, "recall_floor")
+        ("segment_forest", train_and_score(seg, seg.kept, cfg.segment)[1], SEGMENT_GRID, "recall_floor")
     )
 
     scores = None
