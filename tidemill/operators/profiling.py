@@ -34,6 +34,17 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
+def table_shape_sql(table: str) -> str:
+    """DuckDB statement of ``table_shape`` for a table registered as a view."""
+    return f"""
+WITH cols AS (
+    SELECT CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                          WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date' ELSE lower(data_type) END AS data_type
+    FROM information_schema.columns WHERE table_name = '{table}')
+SELECT data_type, count(*) AS n_columns, (SELECT count(*) FROM {table}) AS n_rows FROM cols GROUP BY data_type
+"""
+
+
 def class_distribution(df: DataFrame, column: str, count_name: str = "n_rows") -> DataFrame:
     """Count and share of each non-null value of ``column``.
 

@@ -33,7 +33,7 @@ from tidemill.operators.features import (
     to_long,
     with_weight,
 )
-from tidemill.operators.profiling import class_distribution, column_profile, preview, table_shape
+from tidemill.operators.profiling import class_distribution, column_profile, preview, table_shape, table_shape_sql
 from tidemill.sources.tables import read_source, spread
 from tidemill.workspace import checkpoint_root, fresh_folder
 
@@ -711,10 +711,7 @@ SELECT CAST(row_number() OVER (ORDER BY n_missing DESC, feature) AS INTEGER) AS
 FROM profile ORDER BY n_missing DESC, feature LIMIT 10
 """
 
-CALL_TABLE_SHAPE_SQL = """
-SELECT 'bigint' AS data_type, CAST(2 AS BIGINT) AS n_columns, count(*) AS n_rows FROM call_records
-UNION ALL SELECT 'string', 3, count(*) FROM call_records
-"""
+CALL_TABLE_SHAPE_SQL = table_shape_sql("call_records")
 
 CALL_CLASS_DISTRIBUTION_SQL = """
 SELECT label, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share

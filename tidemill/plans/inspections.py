@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.profiling import table_shape
+from tidemill.operators.profiling import table_shape, table_shape_sql
 from tidemill.operators.projections import filter_equals, select_rename
 from tidemill.sources.files import read_csv_strings, write_parquet
 from tidemill.sources.tables import read_source
@@ -65,6 +65,4 @@ SELECT name, count(*) AS total_red_violations
 FROM inspection_rows WHERE violation_type = 'RED' GROUP BY name
 """
 
-INSPECTION_TABLE_SHAPE_SQL = """
-SELECT 'string' AS data_type, CAST(21 AS BIGINT) AS n_columns, count(*) AS n_rows FROM inspection_rows
-"""
+INSPECTION_TABLE_SHAPE_SQL = table_shape_sql("inspection_rows")
