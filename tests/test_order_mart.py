@@ -118,3 +118,17 @@ def test_written_tables_are_sorted_by_order_date(spark, sf001):
         assert present == sorted(present) and len(dates) > 0
     report = {r.check_name: r.status for r in spark.read.parquet(f"{root}/check_report").collect()}
     assert len(report) == 9 and report["source_orders_key_unique"] == "error"
+
+
+def test_rerun_replaces_tables_with_same_content(spark, sf001):
+    from tidemill.sources.tables import read_source
+    from tidemill.workspace import fresh_folder
+
+    root = fresh_folder(spark, "test_rerun")
+    headers, lines = read_source(spark, sf001, "order_headers"), read_source(spark, sf001, "order_lines")
+    first = sorted(om.build_order_mart(spark, headers, lines, root).collect())
+    second = sorted(om.build_order_mart(spark, headers, lines, root).collect())
+    assert first == second
+    assert spark.read.parquet(f"{root}/order_items").count() == om.order_items(
+        om.stg_orders(headers), om.stg_line_items(lines)
+    ).count()
