@@ -5,8 +5,8 @@ Input is a score table with at least ``label`` (1 is positive) and ``score``
 columns, optionally a ``model`` column. Every operator is an aggregate over
 that table; none sorts the whole table on one task:
 
-* sweeps count each row once into the grid cell it reaches, then turn the
-  few per-cell counts into cumulative counts over the small grid;
+* sweeps count each row once into the grid cell it reaches, then spread the
+  few per-cell counts over the grid points at or below each cell;
 * exact AUC groups rows by score, places distinct scores into quantile
   buckets, and ranks only within a bucket, using bucket offsets from a small
   table of bucket totals;
@@ -165,9 +165,11 @@ def strict_threshold(scores: DataFrame) -> DataFrame:
 def threshold_sweep(scores: DataFrame, thresholds: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """``[by...,] threshold, precision, recall, f1, total_flagged`` per grid point.
 
-    Each row counts once, in the cell of the highest threshold it reaches;
-    flagged and true-positive counts at a threshold are sums over the cells
-    at or above it, taken over the small table of cells.
+    Each row is counted once, into the cell of the highest threshold it
+    reaches (cell 0: below every threshold). Every cell then contributes its
+    counts to each grid point at or below it, which turns the few per-cell
+    counts into flagged and true-positive counts per threshold with a second,
+    tiny aggregate: one scan, no join and no window over the rows.
     """
     points = sorted(float(t) for t in thresholds)
     by = list(by)
@@ -176,28 +178,22 @@ def threshold_sweep(scores: DataFrame, thresholds: Sequence[float], by: Sequence
     cells = scores.groupBy(*by, reached.alias("idx")).agg(
         F.count_if(is_positive()).alias("pos"), F.count(F.lit(1)).alias("n")
     )
-    # Cell 0 holds rows below every threshold; it counts towards the positives only.
-    cell_rows = F.inline(
-        F.array(
-            F.struct(F.lit(0).alias("idx"), F.lit(None).cast("double").alias("threshold")),
-            *[F.struct(F.lit(i).alias("idx"), F.lit(t).alias("threshold")) for i, t in enumerate(points, 1)],
-        )
+    contributions = F.array(
+        *[
+            F.struct(
+                F.lit(t).alias("threshold"),
+                F.when(F.col("idx") >= i, F.col("pos")).otherwise(F.lit(0)).alias("tp"),
+                F.when(F.col("idx") >= i, F.col("n")).otherwise(F.lit(0)).alias("hits"),
+                F.col("pos").alias("positives"),
+            )
+            for i, t in enumerate(points, 1)
+        ]
+    )
+    per_point = cells.select(*by, F.inline(contributions)).groupBy(*by, "threshold").agg(
+        F.sum("tp").alias("tp"), F.sum("hits").alias("total_flagged"), F.sum("positives").alias("P")
     )
-    keys = cells.select(*by).distinct() if by else cells.agg(F.count(F.lit(1)).alias("__rows"))
-    grid_df = keys.select(*by, cell_rows)
-    joined = grid_df.join(cells, [*by, "idx"], "left").fillna(0, ["pos", "n"])
-    group = Window.partitionBy(*by)
-    above = group.orderBy(F.desc("idx")).rowsBetween(Window.unboundedPreceding, 0)
-    swept = joined.select(
-        *by,
-        "idx",
-        "threshold",
-        F.sum("pos").over(above).alias("tp"),
-        F.sum("n").over(above).alias("total_flagged"),
-        F.sum("pos").over(group).alias("P"),
-    ).where(F.col("idx") > 0)
     tp, fl, P = F.col("tp"), F.col("total_flagged"), F.col("P")
-    return swept.select(
+    return per_point.select(
         *by,
         "threshold",
         ratio(tp, fl).alias("precision"),

@@ -162,7 +162,7 @@ def cross_validated_f1(
     settings: Sequence[ForestParams | BoostedParams],
     folds: int,
     weight: str | None,
-    parallelism: int = 16,
+    parallelism: int = 8,
 ) -> list[float]:
     """Mean positive-class F1 over ``folds`` folds (column ``fold``) per setting.
 
