@@ -250,7 +250,8 @@ def roc_auc(scores: DataFrame) -> DataFrame:
         "bucket",
         (F.sum("bucket_neg").over(Window.orderBy("bucket")) - F.col("bucket_neg")).alias("neg_below_bucket"),
     )
-    placed = join_lookup(bucketed, offsets, "bucket")
+    # At most AUC_BUCKETS + 1 offset rows by construction: safe to broadcast.
+    placed = bucketed.join(F.broadcast(offsets), "bucket")
     within = Window.partitionBy("bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     lower = F.col("neg_below_bucket") + F.coalesce(F.sum("neg").over(within), F.lit(0))
     pairs = placed.select("pos", "neg", (F.col("pos") * (lower + F.col("neg") * 0.5)).alias("wins"))
