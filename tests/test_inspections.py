@@ -21,6 +21,7 @@ def test_table_shape(spark, sf001):
 
 
 def test_job_reads_csv_and_writes_parquet(spark):
+    # Business names made up for the test, with commas, quotes, accents and blanks.
     rows = [
         ("Cafe, \"Quoted\" & Co", "RED"),
         ("Cafe, \"Quoted\" & Co", "RED"),

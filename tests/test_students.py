@@ -15,6 +15,7 @@ SCHEMA = (
 
 
 def _rows(spark):
+    # Students, names and addresses made up for the test.
     t = dt.datetime(2024, 1, 1)
     long_name = "x" * 256
     edge_name = "y" * 255
