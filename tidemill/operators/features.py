@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from tidemill.operators.joins import join_lookup
 from tidemill.operators.profiling import column_profile
-from tidemill.operators.quantiles import exact_quantiles
+from tidemill.operators.quantiles import exact_quantile_values
 
 HASH_BUCKET_CHARS = 3  # 16**3 = 4096 hash buckets per class
 
@@ -158,13 +158,12 @@ class Preparation:
 def exact_medians(train: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each feature's non-null values (middle pair averaged).
 
-    Computed in long form grouped by feature with ``exact_quantiles``, which
+    Computed in long form grouped by feature with ``exact_quantile_values``, which
     orders only a narrow band of values around each feature's middle rank.
     """
     if not features:
         return {}
-    long = to_long(train, [], features)
-    got = {r["feature"]: r["q0"] for r in exact_quantiles(long, ["feature"], "value", [0.5]).collect()}
+    got = exact_quantile_values(to_long(train, [], features), "feature", "value", 0.5)
     return {f: got.get(f) for f in features}
 
 
@@ -176,19 +175,27 @@ def approx_medians(train: DataFrame, features: Sequence[str], accuracy: int = 10
 
 
 def fit_preparation(train: DataFrame, features: Sequence[str]) -> Preparation:
-    """Fit medians on train, then mean and population sd of the imputed train values."""
+    """Fit medians on train, then mean and population sd of the imputed train values.
+
+    Both statistics are computed in long form grouped by feature; the
+    medians reach the imputation as a literal map from feature to median.
+    """
     medians = exact_medians(train, features)
-    imputed = train.select(
-        *[F.coalesce(_quoted(f), F.lit(medians[f]).cast("double")).alias(f"v{i}") for i, f in enumerate(features)]
+    if not features:
+        return Preparation(())
+    median_of = F.create_map(
+        *[x for f in features for x in (F.lit(f), F.lit(medians[f]).cast("double"))]
     )
-    aggs = []
-    for i in range(len(features)):
-        aggs += [F.avg(f"v{i}").alias(f"mean{i}"), F.stddev_pop(f"v{i}").alias(f"sd{i}")]
-    stats = imputed.agg(*aggs).collect()[0] if features else {}
+    long = to_long(train, [], features)
+    imputed = F.coalesce(F.col("value"), F.element_at(median_of, F.col("feature")))
+    stats = {
+        r["feature"]: (r["mean"], r["sd"])
+        for r in long.groupBy("feature").agg(
+            F.avg(imputed).alias("mean"), F.stddev_pop(imputed).alias("sd")
+        ).collect()
+    }
     return Preparation(
-        tuple(
-            FeatureState(f, medians[f], stats[f"mean{i}"], stats[f"sd{i}"]) for i, f in enumerate(features)
-        )
+        tuple(FeatureState(f, medians[f], *stats.get(f, (None, None))) for f in features)
     )
 
 

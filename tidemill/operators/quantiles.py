@@ -26,17 +26,8 @@ from tidemill.operators.joins import join_lookup
 DEFAULT_ACCURACY = 10_000
 
 
-def exact_quantiles(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """``by..., q0, q1, ...``: exact linear-interpolated quantiles of the
-    non-null ``value`` per group, one column per probability."""
-    by = list(by)
-    probs = [float(p) for p in probs]
+def _banded(df: DataFrame, by: list[str], value: str, probs: list[float], accuracy: int):
+    """(values, per-group-and-probability result with a ``covered`` flag)."""
     margin = 2.0 / accuracy
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
     edges = []
@@ -78,10 +69,39 @@ def exact_quantiles(
     covered = (F.col("below") <= F.col("k_lo")) & (F.col("k_hi") < F.col("below") + F.col("inside"))
     frac = F.col("r") - F.col("k_lo")
     q = F.when(covered, F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac)
-    per_prob = picked.select(*by, "i", q.alias("q"), covered.alias("covered"))
+    return vals, picked.select(*by, "i", q.alias("q"), covered.alias("covered"))
+
+
+def exact_quantiles(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """``by..., q0, q1, ...``: exact linear-interpolated quantiles of the
+    non-null ``value`` per group, one column per probability."""
+    by = list(by)
+    probs = [float(p) for p in probs]
+    vals, per_prob = _banded(df, by, value, probs, accuracy)
     if per_prob.where(~F.col("covered")).limit(1).count() > 0:
         exact = vals.groupBy(*by).agg(F.percentile("__v", probs).alias("__q"))
         return exact.select(*by, *[F.col("__q")[i].alias(f"q{i}") for i in range(len(probs))])
     return per_prob.groupBy(*by).agg(
         *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))]
     )
+
+
+def exact_quantile_values(
+    df: DataFrame, by: str, value: str, prob: float, accuracy: int = DEFAULT_ACCURACY
+) -> dict:
+    """``{group: quantile}`` for a result small enough to return to the caller
+    (one value per group), computed with a single pass of the banded plan."""
+    vals, per_prob = _banded(df, [by], value, [float(prob)], accuracy)
+    rows = per_prob.collect()
+    out = {r[by]: r["q"] for r in rows if r["covered"]}
+    missed = [r[by] for r in rows if not r["covered"]]
+    if missed:
+        exact = vals.where(F.col(by).isin(missed)).groupBy(by).agg(F.percentile("__v", float(prob)).alias("q"))
+        out.update({r[by]: r["q"] for r in exact.collect()})
+    return out
