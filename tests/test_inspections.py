@@ -45,3 +45,14 @@ def test_job_reads_csv_and_writes_parquet(spark):
     # a second run replaces the output
     again = ins.red_violations_job(spark, src, out)
     assert again.count() == 5
+
+
+def test_name_variants(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_matches_sql(ins.inspection_name_variants_query(spark, d), d, ins.NAME_VARIANTS_SQL)
+    # Names made up for the test.
+    df = spark.createDataFrame([("Blue Fin",), ("blue fin ",), ("BLUE FIN",), ("Other",), (None,)], "name string")
+    rows = ins.name_variants(df).collect()
+    assert [(r.normalized_name, r.n_variants, r.variants, r.n_rows) for r in rows] == [
+        ("blue fin", 3, ["BLUE FIN", "Blue Fin", "blue fin "], 3)
+    ]

@@ -60,6 +60,41 @@ def inspection_table_shape_query(spark: SparkSession, tables_dir: str) -> DataFr
     return table_shape(read_source(spark, tables_dir, "inspection_rows"))
 
 
+def name_variants(inspections: DataFrame, name_column: str = "name") -> DataFrame:
+    """Business names that differ only in letter case or outer blanks.
+
+    One row per normalised name (lower case, outer blanks removed) held by
+    more than one distinct raw name: ``normalized_name, n_variants, variants``
+    (the raw names, sorted) and ``n_rows``. Counting violations per exact
+    name splits such businesses; this lists them for review. The distinct
+    variants are gathered with a partial aggregate, so a chain name on a
+    large share of rows adds only its few spellings.
+    """
+    name = F.col(name_column)
+    return (
+        inspections.where(name.isNotNull())
+        .groupBy(F.lower(F.trim(name)).alias("normalized_name"))
+        .agg(
+            F.count_distinct(name).alias("n_variants"),
+            F.sort_array(F.collect_set(name)).alias("variants"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+        .where(F.col("n_variants") > 1)
+    )
+
+
+def inspection_name_variants_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business names in the inspection rows that differ only in case or outer blanks."""
+    return name_variants(read_source(spark, tables_dir, "inspection_rows"))
+
+
+NAME_VARIANTS_SQL = """
+SELECT lower(trim(name)) AS normalized_name, count(DISTINCT name) AS n_variants,
+       list_sort(list(DISTINCT name)) AS variants, count(*) AS n_rows
+FROM inspection_rows WHERE name IS NOT NULL
+GROUP BY lower(trim(name)) HAVING count(DISTINCT name) > 1
+"""
+
 RED_VIOLATIONS_SQL = """
 SELECT name, count(*) AS total_red_violations
 FROM inspection_rows WHERE violation_type = 'RED' GROUP BY name
