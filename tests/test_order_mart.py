@@ -132,3 +132,15 @@ def test_rerun_replaces_tables_with_same_content(spark, sf001):
     assert spark.read.parquet(f"{root}/order_items").count() == om.order_items(
         om.stg_orders(headers), om.stg_line_items(lines)
     ).count()
+
+
+def test_line_corrections(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_matches_sql(om.order_line_corrections_query(spark, d), d, om.LINE_CORRECTIONS_SQL)
+    lines = spark.createDataFrame(
+        [(1, 1, Decimal("2.00"), Decimal("20.00")), (1, 1, Decimal("2.00"), Decimal("20.00")),
+         (1, 2, Decimal("1.00"), Decimal("5.00")), (1, 2, Decimal("3.00"), Decimal("15.00")), (None, 1, Decimal("1"), Decimal("1"))],
+        "l_orderkey bigint, l_linenumber int, l_quantity decimal(12,2), l_extendedprice decimal(12,2)",
+    )
+    got = [(r.l_orderkey, r.l_linenumber, r.n_records, r.n_versions) for r in om.line_corrections(lines).collect()]
+    assert got == [(1, 2, 2, 2)]

@@ -65,3 +65,10 @@ def test_matches_expected_sql(spark, sf001, odd_dir):
     for d in (sf001, odd_dir):
         assert_matches_sql(st.student_contract_violations_query(spark, d), d, st.STUDENT_VIOLATIONS_SQL)
         assert_matches_sql(st.student_load_job_query(spark, d), d, st.STUDENT_TABLE_SQL)
+
+
+def test_repeated_batches(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_matches_sql(st.student_repeated_batches_query(spark, d), d, st.REPEATED_BATCHES_SQL)
+    got = [(r.batch_id, r.n_loads, r.rows_per_load) for r in st.repeated_batches(_rows(spark)).collect()]
+    assert got == [(4, 2, 1)]

@@ -184,6 +184,29 @@ def mart_checks(
     ]
 
 
+def line_corrections(order_lines: DataFrame) -> DataFrame:
+    """Line keys sent in more than one version.
+
+    One row per ``(l_orderkey, l_linenumber)`` whose rows differ in quantity
+    or price: ``n_records`` (rows, verbatim repeats included), ``n_versions``
+    (distinct quantity and price pairs), and the smallest and largest
+    quantity. Late corrections re-send a line with a larger quantity and
+    price; verbatim replays alone do not appear here.
+    """
+    version = F.struct("l_quantity", "l_extendedprice")
+    return (
+        order_lines.where(F.col("l_orderkey").isNotNull())
+        .groupBy("l_orderkey", "l_linenumber")
+        .agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.count_distinct(version).alias("n_versions"),
+            F.min("l_quantity").alias("min_quantity"),
+            F.max("l_quantity").alias("max_quantity"),
+        )
+        .where(F.col("n_versions") > 1)
+    )
+
+
 # ---------------------------------------------------------------- the job
 
 
@@ -269,6 +292,11 @@ def order_mart_build_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_order_mart(spark, headers, lines, fresh_folder(spark, "order_mart"))
 
 
+def order_line_corrections_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order line keys re-sent with another quantity or price."""
+    return line_corrections(read_source(spark, tables_dir, "order_lines"))
+
+
 def order_item_key_collisions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surrogate item keys held by more than one staged line."""
     return check_unique(stg_line_items(read_source(spark, tables_dir, "order_lines")), "order_item_key")
@@ -431,3 +459,11 @@ SELECT check_name, CAST(failures AS BIGINT) AS failures, severity,
        CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
 FROM counts"""
 )
+
+LINE_CORRECTIONS_SQL = """
+SELECT l_orderkey, l_linenumber, count(*) AS n_records,
+       count(DISTINCT (l_quantity, l_extendedprice)) AS n_versions,
+       min(l_quantity) AS min_quantity, max(l_quantity) AS max_quantity
+FROM order_lines WHERE l_orderkey IS NOT NULL
+GROUP BY l_orderkey, l_linenumber HAVING count(DISTINCT (l_quantity, l_extendedprice)) > 1
+"""

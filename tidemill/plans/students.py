@@ -68,6 +68,33 @@ def load_students(spark: SparkSession, rows: DataFrame, table_path: str, report_
     return read_table(spark, table_path, STUDENT_TABLE_SCHEMA)
 
 
+def repeated_batches(rows: DataFrame) -> DataFrame:
+    """Insert batches loaded more than once: ``batch_id, n_loads, rows_per_load``.
+
+    Rows equal in ``(batch_id, row_no)`` are copies of one statement's row,
+    so a batch's load count is the most copies of any of its rows. Both
+    steps are partial aggregates.
+    """
+    copies = rows.groupBy("batch_id", "row_no").agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        copies.groupBy("batch_id")
+        .agg(F.max("copies").alias("n_loads"), F.count(F.lit(1)).alias("rows_per_load"))
+        .where(F.col("n_loads") > 1)
+    )
+
+
+def student_repeated_batches_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student insert batches that were loaded more than once."""
+    return repeated_batches(read_source(spark, tables_dir, "student_inserts"))
+
+
+REPEATED_BATCHES_SQL = """
+SELECT batch_id, max(copies) AS n_loads, count(*) AS rows_per_load
+FROM (SELECT batch_id, row_no, count(*) AS copies FROM student_inserts GROUP BY batch_id, row_no)
+GROUP BY batch_id HAVING max(copies) > 1
+"""
+
+
 def student_contract_violations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule violations of the student insert rows."""
     return contract_violations(read_source(spark, tables_dir, "student_inserts"))
