@@ -95,3 +95,15 @@ def test_table_contract(spark):
     assert got == [(1, "too_long:a"), (1, "unique:a"), (2, "not_null:n"), (2, "unique:a"), (3, "not_null:a")]
     assert contract.with_defaults(rows).where("batch = 1 AND a = 'abc'").collect()[0].n == 7
     assert contract.loadable(rows, "batch").count() == 0
+
+
+def test_typed_csv_with_inferred_types(spark):
+    from tidemill.sources.files import read_csv_typed
+
+    root = fresh_folder(spark, "test_infer")
+    # Dict-literal cells made up for the test; they hold commas and quotes.
+    src = spark.createDataFrame([(1, "{'a': 1, 'b': 2.5}", 0.5), (2, "{'q': \"x\"}", None)], "id bigint, cell string, x double")
+    write_csv(src, root, header=True, single_file=True)
+    back = read_csv_typed(spark, root, header=True)
+    assert dict(back.dtypes) == {"id": "int", "cell": "string", "x": "double"}
+    assert sorted((r.id, r.cell, r.x) for r in back.collect()) == sorted((r.id, r.cell, r.x) for r in src.collect())
