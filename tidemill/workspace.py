@@ -1,37 +1,42 @@
 """Where jobs keep the tables and files they write.
 
-A job that writes needs a folder every executor can reach. The cluster names
-one in ``spark.checkpoint.dir``; jobs create a fresh sub-folder there for each
-run so reruns never collide. In local mode with no such setting a private
-temporary folder is created and registered as the checkpoint folder; on a
-cluster the setting is required.
+A job that writes needs a folder every executor can reach. The session names
+one in ``spark.checkpoint.dir``; where that is unset, the session's checkpoint
+folder or its warehouse folder serves. Jobs create a fresh sub-folder there for
+each run, so reruns never collide.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs of this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; a shared folder is needed for job outputs"
-        )
-    root = tempfile.mkdtemp(prefix="tidemill-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tidemill/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and return that table.
+
+    Later steps start from the written rows: a lost executor costs a re-read
+    and not a recomputation, several readers share one computation, and Spark
+    knows the table's size when it picks a join.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
