@@ -52,9 +52,10 @@ def _run_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def anchors(data: bytes) -> Iterator[tuple[int, int, int]]:
-    """``(anchor, first, count)``: runs of neighbouring strings with one anchor, by the position of the first."""
+def anchors(data: bytes) -> np.ndarray:
+    """Columns ``anchor, first, n``: runs of neighbouring strings with one anchor, by the position of the first."""
     reach = LENGTH - ANCHOR + 1
+    found = []
     for offset in range(0, len(data) - LENGTH + 1, SCAN):
         hashes = _run_hashes(np.frombuffer(data[offset : offset + SCAN + LENGTH - 1], dtype=np.uint8))
         # the hash's upper bits with the position below them: the smallest is the leftmost smallest hash
@@ -67,8 +68,8 @@ def anchors(data: bytes) -> Iterator[tuple[int, int, int]]:
             smallest = np.minimum(smallest[: width - reach], smallest[reach - width :])
         at = (smallest & np.uint64(2 * SCAN - 1)).astype(np.int64)
         starts = np.flatnonzero(np.diff(at, prepend=-1))
-        counts = np.diff(starts, append=len(at))
-        yield from zip(hashes[at[starts]].view(np.int64).tolist(), (starts + offset).tolist(), counts.tolist())
+        found.append(np.stack([hashes[at[starts]].view(np.int64), starts + offset, np.diff(starts, append=len(at))]))
+    return np.concatenate(found, axis=1)
 
 
 def has_earlier_copy(strings: np.ndarray) -> np.ndarray:
@@ -87,24 +88,30 @@ def has_earlier_copy(strings: np.ndarray) -> np.ndarray:
 
 def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for place, text_key, text in zip(batch["place"], batch["text_key"], batch["text"]):
-            found = pd.DataFrame(anchors(text.encode()), columns=["anchor", "first", "n"])
-            yield found.assign(place=place, text_key=text_key)
+        found = [anchors(text.encode()) for text in batch.pop("text")]
+        if found:
+            rows = batch.iloc[np.repeat(np.arange(len(batch)), [one.shape[1] for one in found])]
+            anchor, first, n = np.concatenate(found, axis=1)
+            yield rows.assign(anchor=anchor, first=first, n=n)
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bytes of each shared anchor's strings; strings of very frequent anchors one by one, under their own hash."""
     for batch in batches:
-        for place, text_key, text, found in zip(batch["place"], batch["text_key"], batch["text"], batch["anchors"]):
+        rows, of_document = [], []
+        for number, text, anchor, first, n, places in batch[["text", "anchor", "first", "n", "places"]].itertuples():
             data = text.encode()
-            rows = []
-            for one in found:
-                first, last = one["first"], one["first"] + one["n"]
-                if one["places"] <= MANY:
-                    rows.append((one["anchor"], first, data[first : last + LENGTH - 1]))
+            before = len(rows)
+            for bucket, start, count, many in zip(anchor.tolist(), first.tolist(), n.tolist(), (places > MANY).tolist()):
+                if many:
+                    strings = [data[i : i + LENGTH] for i in range(start, start + count)]
+                    hashes = [int.from_bytes(hashlib.blake2b(s, digest_size=8).digest(), signed=True) for s in strings]
+                    rows += zip(hashes, range(start, start + count), strings)
                 else:
-                    strings = ((i, data[i : i + LENGTH]) for i in range(first, last))
-                    rows += [(int.from_bytes(hashlib.blake2b(s, digest_size=8).digest(), signed=True), i, s) for i, s in strings]
-            yield pd.DataFrame(rows, columns=["bucket", "first", "bytes"]).assign(place=place, text_key=text_key)
+                    rows.append((bucket, start, data[start : start + count + LENGTH - 1]))
+            of_document.append(len(rows) - before)
+        documents = batch[["place", "text_key"]].iloc[np.repeat(np.arange(len(batch)), of_document)].reset_index(drop=True)
+        yield documents.join(pd.DataFrame(rows, columns=["bucket", "first", "bytes"]))
 
 
 def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,14 +127,17 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def processed(rows: pd.DataFrame, going_on: int | None) -> pd.DataFrame:
         nonlocal carried, carried_bucket
-        counts = rows["bytes"].map(len).to_numpy() - LENGTH + 1
-        parts = [np.lib.stride_tricks.sliding_window_view(np.frombuffer(b, dtype=np.uint8), LENGTH) for b in rows["bytes"]]
-        strings = np.concatenate([carried, np.concatenate(parts).view(f"V{LENGTH}").ravel()]).view(f"S{LENGTH}")
-        buckets = np.repeat(rows["bucket"].to_numpy(), counts)
+        counts = np.fromiter(map(len, rows["bytes"]), dtype=np.int64) - LENGTH + 1
+        row_of = np.repeat(np.arange(len(rows)), counts)
+        within = np.arange(len(row_of)) - np.repeat(np.cumsum(counts) - counts, counts)
+        joined = np.frombuffer(b"".join(rows["bytes"]), dtype=np.uint8)
+        everywhere = np.lib.stride_tricks.sliding_window_view(joined, LENGTH)
+        here = everywhere[np.arange(len(row_of)) + row_of * (LENGTH - 1)].view(f"V{LENGTH}").ravel()
+        strings = np.concatenate([carried, here]).view(f"S{LENGTH}")
+        buckets = rows["bucket"].to_numpy()[row_of]
         copied = has_earlier_copy(strings)
         new = copied[len(carried) :]
-        row_of = np.repeat(np.arange(len(rows)), counts)
-        first = rows["first"].to_numpy()[row_of] + np.arange(len(row_of)) - np.repeat(np.cumsum(counts) - counts, counts)
+        first = rows["first"].to_numpy()[row_of] + within
         if going_on is None:
             carried = carried[:0]
         else:
@@ -208,7 +218,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
 
     # the strings around them in suffix order
-    around = texts.join(per_document, document).dropDuplicates(document).mapInPandas(
+    fields = [F.col(f"anchors.{field}").alias(field) for field in ("anchor", "first", "n", "places")]
+    around = texts.join(per_document, document).dropDuplicates(document).select(*document, "text", *fields).mapInPandas(
         _surroundings, "place long, text_key long, bucket long, first int, bytes binary"
     )
     in_order = around.repartition("bucket").sortWithinPartitions("bucket", "place", "text_key", "first")
