@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.conftest import changed, prose
+from tidemill.llm import near_duplicates
 from tidemill.llm.near_duplicates import COORDINATES, drop_near_duplicates, near_duplicate_groups, shingle_set, sketch
 
 
@@ -52,6 +53,20 @@ def test_chains_link_through_the_middle(spark):
     assert [r.doc_id for r in drop_near_duplicates(docs, 85).collect()] == [0]
 
 
+def test_large_bucket_of_half_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    base = prose(21, 160)
+    texts = []
+    for i in range(60):
+        text = base
+        for j in range(3 + i % 3):
+            text = changed(text, (37 * i + 29 * j) % 155)
+        texts += [(2 * i, text), (2 * i + 1, changed(text, (37 * i + 11) % 155))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = near_duplicate_groups(docs).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in rows) == expected(texts, 85)
+
+
 def test_sketch_estimates_similarity_and_fills_all_coordinates():
     rng = np.random.default_rng(3)
     common = rng.integers(0, 2**63, 800, dtype=np.uint64)

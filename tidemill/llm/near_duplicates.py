@@ -30,6 +30,9 @@ SHINGLE = 5
 BANDS, BAND_SIZE = 30, 4
 COORDINATES = BANDS * BAND_SIZE
 EMPTY = np.uint64(2**64 - 1)
+#: Members of a bucket compared in one block, and elements counted at once there.
+BLOCK = 500
+COLUMNS = 4096
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -156,16 +159,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         "candidate-sets",
     )
 
-    # compare each bucket's members with its two ends, then whatever is still apart within a bucket
+    # compare each bucket's members with its two ends, then those still apart with each other
     ends = buckets.select(F.explode(F.array("low", "high")).alias("a"), F.col("set_key").alias("b")).where("a != b")
     pairs = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = store(_confirmed(pairs, sets, percent), "confirmed-links")
     components = connected_components(links)
-    rest = store(_pairs_apart(buckets, components, percent), "pairs-apart")
-    if not rest.isEmpty():
-        more = store(_confirmed(rest, sets, percent), "confirmed-links")
-        if not more.isEmpty():
-            components = connected_components(links.union(more))
+    more = store(_links_within(buckets, components, sets, percent), "confirmed-links")
+    if not more.isEmpty():
+        components = connected_components(links.union(more))
 
     named = (
         nodes.select("set_key", "first.doc_id")
@@ -181,21 +182,68 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     return grouped.select("doc_id", "text_key", "n_shingles", "component_id", kept.alias("kept"))
 
 
-def _pairs_apart(buckets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket's inner members in different components whose sizes allow a link."""
-    labelled = buckets.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
-    )
+def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between a bucket's inner members that are still in different components.
+
+    Members are compared in blocks of ``BLOCK``, every block of a bucket with every
+    other, inside the tasks: only links that join members leave a task, never all
+    pairs.
+    """
     in_band = Window.partitionBy("band")
-    split = (
-        labelled.withColumn("least", F.min("component").over(in_band)).withColumn("most", F.max("component").over(in_band))
-        .where("least != most and set_key != low and set_key != high")
+    apart = (
+        buckets.where("set_key != low and set_key != high")  # the ends have been compared with all members
+        .join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
+        .withColumn("component", F.coalesce("component", "set_key"))
+        .withColumn("least", F.min("component").over(in_band)).withColumn("most", F.max("component").over(in_band))
+        .where("least != most")
+        .withColumn("part", F.floor((F.row_number().over(in_band.orderBy("set_key")) - 1) / BLOCK).cast("int"))
+        .withColumn("parts", F.max("part").over(in_band) + 1)
+    )
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    blocks = apart.withColumn("other", every_part).select(
+        "band", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "set_key", "component"
     )
-    a = split.select("band", F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-    b = split.select("band", F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    sizes_fit = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    apart = (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & sizes_fit
-    return a.join(b, "band").where(apart).select("a", "b").distinct()
+
+    def linked(members: pd.DataFrame) -> pd.DataFrame:
+        similar = similar_sets(members["shingles"].to_list(), percent)
+        group = pd.factorize(members["component"])[0]
+        similar &= group[:, None] != group[None, :]
+        keys = members["set_key"].to_numpy()
+        return pd.DataFrame([(keys[i], keys[j]) for i, j in spanning_links(similar)], columns=["a", "b"])
+
+    return blocks.join(sets, "set_key").groupBy("band", "one", "two").applyInPandas(linked, "a binary, b binary").distinct()
+
+
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sets are similar enough, as a square of booleans, from exact counts of common elements."""
+    sizes = np.array([len(one) for one in sets])
+    elements, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    shared = np.bincount(column) > 1
+    column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    for first in range(0, int(shared.sum()), COLUMNS):
+        begin, end = np.searchsorted(column, [first, first + COLUMNS])
+        holds = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        holds[row[begin:end], column[begin:end] - first] = 1
+        common += holds @ holds.T
+    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+
+
+def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect what ``linked`` connects, fewer than there are rows."""
+    waiting = np.ones(len(linked), dtype=bool)
+    for start in range(len(linked)):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            i = reached.pop()
+            found = np.flatnonzero(linked[i] & waiting)
+            waiting[found] = False
+            reached += found.tolist()
+            yield from ((i, j) for j in found.tolist())
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
