@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
@@ -29,7 +30,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: Where cutting a text at its spaces would change its words.
 UNEVEN_SPACES = re.compile(r" \s| $")
 #: Words that one worker remembers, and characters of text that it encodes together.
-MAX_REMEMBERED = 750_000
+MAX_REMEMBERED = 600_000
 TEXT_RUN = 2_000_000
 
 
@@ -174,7 +175,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             encoded_texts = shipped_tokenizer(name).encode_batch(batch.pop("text"))
-            batch["ids"] = [[int(number) for number in ids.split(",")] if ids else [] for ids in encoded_texts]
+            batch["ids"] = [np.fromstring(ids, dtype=np.int32, sep=",") for ids in encoded_texts]
             batch["n_tokens"] = batch["ids"].map(len)
             yield batch
 
