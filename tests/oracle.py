@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 TABLES = [
     "order_headers", "order_lines", "inspection_rows", "weather_landing", "city_lookup",
-    "student_inserts", "roster_fetches", "call_records",
+    "student_inserts", "roster_fetches", "call_records", "orders", "lineitem", "customer", "nation", "region",
 ]
 
 

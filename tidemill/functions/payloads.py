@@ -13,9 +13,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+END = "end of payload"
+
+
 def parse_payload(text: str | Column) -> Column:
-    """The JSON text as a variant; NULL for NULL or text that is not JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """The JSON text as a variant; NULL for NULL or text that is not one JSON value.
+
+    The parser ignores what follows a value. The text is therefore parsed as
+    the first of two array elements, and the second has to be the end mark.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    complete = F.try_variant_get(pair, "$[1]", "string") == END
+    return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def variant_type(variant: Column, path: str = "$") -> Column:

@@ -291,6 +291,15 @@ FOREST_GRID = {
     "bootstrap": [True, False],
 }
 FOREST_SAMPLES = 50
+#: A grid small enough to try in full: 9 settings, 45 fits.
+SMALL_FOREST_GRID = {
+    "num_trees": [100],
+    "max_depth": [10],
+    "min_instances_per_node": [1, 2, 4],
+    "feature_subset": ["sqrt", "log2", "all"],
+    "bootstrap": [True],
+}
+SMALL_FOREST_SETTINGS = 9
 
 # Boosted search space. L1/L2 leaf penalties have no MLlib equal and are not offered.
 BOOSTED_GRID = {
@@ -827,6 +836,12 @@ def call_forest_random_search_query(spark: SparkSession, tables_dir: str) -> Dat
     return forest_random_search(spark, p, fresh_folder(spark, "forest_search_scores"))
 
 
+def call_forest_grid_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated F1 of every setting of a small forest grid, best first."""
+    p = prepare(overall_features(_calls(spark, tables_dir)))
+    return forest_random_search(spark, p, fresh_folder(spark, "forest_grid_scores"), SMALL_FOREST_GRID, SMALL_FOREST_SETTINGS)
+
+
 def call_boosted_random_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = prepare(overall_features(_calls(spark, tables_dir)))
     return boosted_random_search(spark, p, fresh_folder(spark, "boosted_search_scores"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.profiling import table_shape, table_shape_sql
@@ -55,6 +55,60 @@ def red_violations_job(spark: SparkSession, csv_path: str, output_path: str) ->
     return spark.read.parquet(output_path)
 
 
+def repeat_red_violations(inspections: DataFrame) -> DataFrame:
+    """RED violations that a business's next visit found again.
+
+    A visit is one business on one date (``MM/DD/YYYY``; other text is left out).
+    Returns ``business_id, inspection_date, violation_description, previous_date,
+    visits_in_a_row`` for each description cited at a visit and at the one directly
+    before it. Repeated rows change nothing.
+    """
+    date = F.when(
+        F.col("inspection_date").rlike(r"^\d{2}/\d{2}/\d{4}$"),
+        F.try_to_timestamp("inspection_date", F.lit("MM/dd/yyyy")).cast("date"),
+    )
+    cited = F.when(F.col("violation_type") == RED, F.col("violation_description"))
+    rows = inspections.select("business_id", date.alias("date"), cited.alias("cited")).where("date is not null").distinct()
+    of_business = Window.partitionBy("business_id")
+    visits = rows.withColumn("visit", F.dense_rank().over(of_business.orderBy("date")))
+    of_violation = Window.partitionBy("business_id", "cited").orderBy("visit")
+    runs = visits.where("cited is not null").select(
+        "*", F.lag("date").over(of_violation).alias("previous_date"),
+        (F.col("visit") - F.row_number().over(of_violation)).alias("run"),
+    )
+    in_run = Window.partitionBy("business_id", "cited", "run").orderBy("visit")
+    counted = runs.withColumn("visits_in_a_row", F.row_number().over(in_run)).where("visits_in_a_row > 1")
+    return counted.select(
+        "business_id", F.col("date").alias("inspection_date"), F.col("cited").alias("violation_description"),
+        "previous_date", "visits_in_a_row",
+    )
+
+
+def repeat_red_violations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RED violations still open at the next visit, for follow-up."""
+    return repeat_red_violations(read_source(spark, tables_dir, "inspection_rows"))
+
+
+REPEAT_RED_SQL = r"""
+WITH seen AS (
+    SELECT DISTINCT business_id, CAST(try_strptime(inspection_date, '%m/%d/%Y') AS DATE) AS d,
+           CASE WHEN violation_type = 'RED' THEN violation_description END AS v
+    FROM inspection_rows
+    WHERE regexp_full_match(inspection_date, '\d{2}/\d{2}/\d{4}') AND try_strptime(inspection_date, '%m/%d/%Y') IS NOT NULL),
+visits AS (
+    SELECT business_id, d, row_number() OVER w AS n, lag(d) OVER w AS previous
+    FROM (SELECT DISTINCT business_id, d FROM seen) WINDOW w AS (PARTITION BY business_id ORDER BY d)),
+cited AS (
+    SELECT s.business_id, s.d, s.v, n, previous,
+           n - row_number() OVER (PARTITION BY s.business_id, s.v ORDER BY n) AS run
+    FROM seen s JOIN visits USING (business_id, d) WHERE s.v IS NOT NULL)
+SELECT business_id, d AS inspection_date, v AS violation_description, previous AS previous_date,
+       CAST(row_number() OVER (PARTITION BY business_id, v, run ORDER BY n) AS INTEGER) AS visits_in_a_row
+FROM cited
+QUALIFY row_number() OVER (PARTITION BY business_id, v, run ORDER BY n) > 1
+"""
+
+
 def inspection_table_shape_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and columns per data type of the inspection rows."""
     return table_shape(read_source(spark, tables_dir, "inspection_rows"))

@@ -37,7 +37,7 @@ from tidemill.operators.quality import (
     check_unique,
 )
 from tidemill.sources.tables import overwrite_table, read_source
-from tidemill.workspace import checkpoint_root, fresh_folder
+from tidemill.workspace import fresh_folder, store
 
 ACCEPTED_STATUS = ("P", "O", "F")
 EARLIEST_ORDER_DATE = dt.date(1990, 1, 1)
@@ -352,12 +352,11 @@ def fct_discount_positive_query(spark: SparkSession, tables_dir: str) -> DataFra
 def order_mart_check_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure count and status of each of the nine mart checks.
 
-    Six checks read the fact table, so it is built once and checkpointed;
-    the checks then scan the checkpoint instead of rebuilding it six times.
+    Six checks read the fact table, so it is written once as a table, and each
+    check scans only the columns it needs.
     """
     headers, lines, staged, fct = _fct(spark, tables_dir)
-    checkpoint_root(spark)
-    return check_report(mart_checks(headers, lines, staged, fct.checkpoint(eager=True)))
+    return check_report(mart_checks(headers, lines, staged, store(fct, "checked-facts")))
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -14,13 +14,13 @@ the failing batch ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from tidemill.operators.quality import TableContract
 from tidemill.sources.tables import append_rows, ensure_table, read_source, read_table
-from tidemill.workspace import fresh_folder
+from tidemill.workspace import fresh_folder, store
 
 STUDENT_TABLE_SCHEMA = StructType(
     [
@@ -68,6 +68,50 @@ def load_students(spark: SparkSession, rows: DataFrame, table_path: str, report_
     return read_table(spark, table_path, STUDENT_TABLE_SCHEMA)
 
 
+def stored_email_reports(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Incoming emails that the table already holds when their row arrives.
+
+    Batches run by their earliest ``loaded_at``, then ``batch_id``; rows present k
+    times belong to loads 1 to k of their batch. A batch with a row that breaks a
+    NOT NULL or length rule is stored in none of its loads, yet its emails are
+    compared too. ``stored`` holds students loaded by earlier runs; their batch is
+    unknown and reported as NULL.
+
+    Returns ``batch_id, row_no, load_no, email, stored_batch_id``. Each email's
+    first storage is one aggregate row, so a hot email is combined before the
+    shuffle.
+    """
+    turns = rows.groupBy("batch_id").agg(F.min("loaded_at").alias("first_loaded"))
+    in_batch = Window.partitionBy("batch_id", "row_no").orderBy("loaded_at")
+    loads = rows.withColumn("load_no", F.row_number().over(in_batch)).join(turns, "batch_id")
+    turn = F.struct("first_loaded", "batch_id", "load_no")
+    accepted = STUDENT_CONTRACT.loadable(loads, "batch_id").where("email is not null")
+    first = accepted.groupBy("email").agg(F.min(turn).alias("stored"))
+    if stored is not None:
+        never = F.struct(*(F.lit(None).cast(t).alias(c) for c, t in (("first_loaded", "timestamp"), ("batch_id", "bigint"), ("load_no", "int"))))
+        known = stored.select("email").distinct().withColumn("before", F.lit(True))
+        first = first.join(known, "email", "full").select(
+            "email", F.when(F.col("before").isNull(), F.col("stored")).otherwise(never).alias("stored")
+        )
+    held_before = F.col("stored.batch_id").isNull() | (F.col("stored") < turn)
+    return loads.join(first, "email").where(held_before).select(
+        "batch_id", "row_no", "load_no", "email", F.col("stored.batch_id").alias("stored_batch_id")
+    )
+
+
+def load_more_students(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
+    """Append the passing batches to the table at ``table_path`` and return the reports on emails it held already."""
+    ensure_table(spark, table_path, STUDENT_TABLE_SCHEMA)
+    reports = store(stored_email_reports(rows, read_table(spark, table_path, STUDENT_TABLE_SCHEMA)), "stored-emails")
+    append_rows(loadable_rows(rows), table_path)
+    return reports
+
+
+def student_incremental_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the insert batches into a new table; returns incoming emails stored by an earlier batch or load."""
+    return load_more_students(spark, read_source(spark, tables_dir, "student_inserts"), fresh_folder(spark, "students"))
+
+
 def repeated_batches(rows: DataFrame) -> DataFrame:
     """Insert batches loaded more than once: ``batch_id, n_loads, rows_per_load``.
 
@@ -137,3 +181,17 @@ STUDENT_TABLE_SQL = _STUDENT_RULES_SQL + """
 SELECT student_id, fname, lname, email, subject, CAST(score AS DECIMAL(38,0)) AS score
 FROM r WHERE batch_id NOT IN (SELECT batch_id FROM rules)
 """
+
+STORED_EMAILS_SQL = _STUDENT_RULES_SQL + """,
+loads AS (
+    SELECT batch_id, row_no, email, row_number() OVER (PARTITION BY batch_id, row_no ORDER BY loaded_at) AS load_no,
+           min(loaded_at) OVER (PARTITION BY batch_id) AS first_loaded
+    FROM student_inserts)
+SELECT l.batch_id, l.row_no, CAST(l.load_no AS INTEGER) AS load_no, l.email,
+       (SELECT arg_min(s.batch_id, (s.first_loaded, s.batch_id, s.load_no)) FROM loads s
+        WHERE s.email = l.email AND s.batch_id NOT IN (SELECT batch_id FROM rules)) AS stored_batch_id
+FROM loads l
+WHERE EXISTS (SELECT 1 FROM loads s
+              WHERE s.email = l.email AND s.batch_id NOT IN (SELECT batch_id FROM rules)
+                AND (s.first_loaded, s.batch_id, s.load_no) < (l.first_loaded, l.batch_id, l.load_no))
+"""
