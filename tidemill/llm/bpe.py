@@ -30,7 +30,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: Where cutting a text at its spaces would change its words.
 UNEVEN_SPACES = re.compile(r" \s| $")
 #: Words that one worker remembers, and characters of text that it encodes together.
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 750_000
 TEXT_RUN = 2_000_000
 
 
@@ -53,7 +53,6 @@ class Tokenizer:
             number: bytes(byte_of[c] for c in token) for token, number in vocabulary.items() if token not in self.special
         } | {number: token.encode() for token, number in self.special.items()}
         self.ids = {self.token_bytes[number]: number for token, number in vocabulary.items() if token not in self.special}
-        self.longest = max(map(len, self.ids))
         self.merges = {}
         for rank, merge in enumerate(parsed["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -85,26 +84,29 @@ class Tokenizer:
         return known
 
     def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
-        """Each word with its tokens. Words in sorted order visit the trie depth first; ``last`` is the current path."""
-        last, path = [-1], b""
+        """Each word with its tokens. Words in sorted order visit the trie depth first.
+
+        ``last`` and ``begins`` describe the current path: per prefix, its last token and where that begins.
+        """
+        last, begins, path = [-1], [0], b""
+        ids, may_follow = self.ids.get, self.may_follow
         for word in sorted(words):
             shared, most = 0, min(len(path), len(word))
             while shared < most and path[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1 :]
+            del last[shared + 1 :], begins[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                # one start is right, and mostly the one of the token that ended a byte earlier or a later one
-                likely = end - 1 - len(self.token_bytes[last[end - 1]]) if end > 1 else 0
-                for start in (*range(likely, end), *range(likely - 1, max(0, end - self.longest) - 1, -1)):
-                    token = self.ids.get(word[start:end])
-                    if token is not None and self.may_follow(last[start], token):
-                        last.append(token)
-                        break
+                # one start is right: mostly that of the token that ended a byte earlier, or a later one
+                start, likely = begins[end - 1], begins[end - 1]
+                while (token := ids(word[start:end])) is None or not may_follow(last[start], token):
+                    start = start + 1 if likely <= start < end - 1 else min(start, likely) - 1
+                last.append(token)
+                begins.append(start)
             path = word
             tokens, end = [], len(word)
             while end:
                 tokens.append(last[end])
-                end -= len(self.token_bytes[last[end]])
+                end = begins[end]
             yield word, tokens[::-1]
 
     def split(self, text: str) -> tuple[list[str], list[str]]:
