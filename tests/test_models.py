@@ -39,7 +39,7 @@ def test_test_rows_never_influence_fitting(spark, sf001):
         "channel_1", F.when(F.col("call_id").isin(test_ids), F.lit("{'overall': {'pitch_mean': 1e9}}")).otherwise(F.col("channel_1"))
     )
     q = c.prepare(c.overall_features(garbled))
-    assert q.preparation == p.preparation
+    assert q.states == p.states
     assert sorted(q.pruning.collect()) == sorted(p.pruning.collect())
     model_a, _ = c.train_and_score(p, p.kept, SMALL_FOREST)
     model_b, _ = c.train_and_score(q, q.kept, SMALL_FOREST)

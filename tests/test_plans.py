@@ -8,6 +8,7 @@ import io
 import pytest
 
 from tidemill.operators import evaluation as ev
+from tidemill.operators.profiling import feature_profile
 from tidemill.plans import calls, order_mart, roster, students, weather
 from tidemill.sources.tables import read_source
 
@@ -54,8 +55,9 @@ def test_sweep_and_profile_scan_once(spark, sf0001):
     assert sweep_plan.count("FileScan parquet") == 1
     assert "Window" not in sweep_plan and "Join" not in sweep_plan
     f = calls.overall_features(calls_df)
-    profile_plan = plan_text(calls.feature_profile(f), "simple")
-    assert profile_plan.count("FileScan parquet") == 1
+    profile_plan = plan_text(feature_profile(f.values()), "simple")
+    assert profile_plan.count("FileScan parquet") == 2  # the calls and the feature names
+    assert "BroadcastHashJoin" in profile_plan
 
 
 def test_red_violations_reads_two_columns(spark, sf0001):

@@ -1,12 +1,10 @@
-"""Python dict literals stored as text, parsed with Spark's JSON reader.
+"""Python dict literals stored as text, parsed as variants.
 
 The cells look like ``{'segments': {...}, 'overall': {...}}``. Before parsing,
 the whole words ``nan`` (any letter case) and ``None`` become ``null``, ``True``
 becomes ``1`` and ``False`` becomes ``0``; words that merely contain them, such
-as ``resonance``, are untouched. The JSON reader accepts single quotes. Leaf
-values are read as text and cast to double with ``try_cast``, so an odd leaf
-never voids the whole cell. Text that still does not parse is kept as the
-corrupt text instead of failing the job.
+as ``resonance``, are untouched. Single quotes are accepted. A text counts as a
+dict only if nothing follows the dict and no key repeats within it.
 """
 
 from __future__ import annotations
@@ -14,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CELL_SCHEMA = "segments map<string,string>, overall map<string,string>, _corrupt_record string"
-LEAF_MAP = "map<string,string>"
+NUMBERS = "map<string,double>"
 
 
 def normalize_dict_literal(text: Column) -> Column:
@@ -27,32 +24,29 @@ def normalize_dict_literal(text: Column) -> Column:
 
 
 def parse_dict_cell(text: Column) -> Column:
-    """Struct ``segments, overall, _corrupt_record`` of a dict-literal cell.
+    """Variant array of the text's value and the word ``end``; anything else holds no single value.
 
-    ``segments`` maps each segment to its raw text (a dict, or anything else);
-    ``overall`` maps each key to the text of its value.
+    The JSON reader stops at the end of the first value. With a last element
+    after the text, whatever else follows the value shows.
     """
-    return F.from_json(
-        normalize_dict_literal(text),
-        CELL_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
+    return F.from_json(F.concat(F.lit("["), normalize_dict_literal(text), F.lit(", 'end']")), "array<variant>")
 
 
-def cell_parsed(text: Column, cell: Column) -> Column:
-    """True when the text parsed to a dict."""
-    return text.isNotNull() & cell.isNotNull() & cell["_corrupt_record"].isNull()
+def dict_of(parsed: Column) -> Column:
+    """The parsed dict as a variant; NULL for text that is not one dict."""
+    whole = (F.size(parsed) == 2) & (F.try_variant_get(F.get(parsed, F.lit(1)), "$", "string") == "end")
+    value = F.get(parsed, F.lit(0))
+    return F.when(whole & F.try_variant_get(value, "$", "map<string,variant>").isNotNull(), value)
 
 
-def segment_maps(segments: Column) -> Column:
-    """Each segment's text parsed as a dict of value texts; NULL for a segment
-    that is not a dict (a string, ``None`` or a number)."""
-    return F.transform_values(segments, lambda _, v: F.from_json(v, LEAF_MAP))
+def numbers_at(found: Column, key: str) -> Column:
+    """The dict under ``key`` with its values as doubles; a value that is no number is NULL."""
+    return F.try_variant_get(found, f"$.{key}", NUMBERS)
 
 
-def as_number(value_text: Column) -> Column:
-    """A leaf value as a double; NULL for null, absent or non-numeric text."""
-    return value_text.try_cast("double")
+def number_dicts_at(found: Column, key: str) -> Column:
+    """The dict of dicts under ``key``; an entry that is not itself a dict is NULL."""
+    return F.try_variant_get(found, f"$.{key}", f"map<string,{NUMBERS}>")
 
 
 def map_key_count(m: Column) -> Column:

@@ -329,7 +329,7 @@ def score_histogram(scores: DataFrame, bins_by_label: dict[int, int] | None = No
     def edge(i: Column) -> Column:
         return F.when(i >= F.col("n_bins"), F.col("high")).otherwise(F.col("low") + i * F.col("width"))
 
-    placed = join_lookup(valid.select("label", "score"), stats, "label")
+    placed = valid.select("label", "score").join(F.broadcast(stats), "label")  # one row per class
     guess = F.least(F.greatest(F.floor((F.col("score") - F.col("low")) / F.col("width")), F.lit(0)), F.col("n_bins") - 1)
     placed = placed.withColumn("b", guess.cast("int"))
     placed = placed.withColumn(
@@ -357,7 +357,8 @@ def _box_from_quartiles(scores: DataFrame, quartiles: DataFrame) -> DataFrame:
         "label", "q1", "median", "q3",
         (F.col("q1") - 1.5 * iqr).alias("lo_fence"), (F.col("q3") + 1.5 * iqr).alias("hi_fence"),
     )
-    joined = join_lookup(scores.select("label", "score").where(F.col("score").isNotNull()), fences, "label")
+    known = scores.select("label", "score").where(F.col("score").isNotNull())
+    joined = known.join(F.broadcast(fences), "label")  # one row per class
     s = F.col("score")
     return joined.groupBy("label", "q1", "median", "q3").agg(
         F.min(F.when(s >= F.col("lo_fence"), s)).alias("lower_whisker"),

@@ -2,37 +2,30 @@
 
 * ``stratified_split`` -- exact, repeatable per-class train/test split and
   cross-validation folds from a hash rank, computed without a global sort.
-* ``to_long`` / ``feature_names`` -- reshaping between wide and long forms.
 * ``prune_features`` -- constant and sparse features, decided on train.
-* ``fit_preparation`` -- medians, means and standard deviations fitted on
-  train; ``impute`` and ``standardize`` apply them to any split.
+* ``fit_preparation`` -- medians, means and standard deviations fitted on train.
+* ``impute`` and ``standardize`` -- apply them to any split.
 * ``class_weights`` -- balanced and fixed per-class weights.
 
-Fitted state holds one small record per feature. It lives on the Spark driver like
-any fitted model's parameters and is applied as literal column expressions,
-so applying it needs no join and no shuffle.
+Features are rows and not columns: values come as ``feature, value`` and fitted
+state is a table with one row per feature, so their number has no bound and
+names that differ only in letter case stay apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemill.operators.joins import join_lookup
-from tidemill.operators.profiling import column_profile
-from tidemill.operators.quantiles import exact_quantile_values
+from tidemill.operators.profiling import feature_profile
+from tidemill.operators.quantiles import exact_quantiles
+from tidemill.workspace import store
 
 HASH_BUCKET_CHARS = 3  # 16**3 = 4096 hash buckets per class
 
 
-def _quoted(name: str) -> Column:
-    return F.col(f"`{name}`")
-
-
 # ---------------------------------------------------------------- split
 
 
@@ -66,7 +59,7 @@ def stratified_split(
         (F.sum("__size").over(by_class.orderBy("__b")) - F.col("__size")).alias("__offset"),
         F.sum("__size").over(by_class).alias("__n"),
     )
-    ranked = join_lookup(keyed, offsets, [label, "__b"]).withColumn(
+    ranked = keyed.join(F.broadcast(offsets), [label, "__b"]).withColumn(  # at most 4096 rows per class
         "__rank",
         F.col("__offset") + F.row_number().over(Window.partitionBy(label, "__b").orderBy("__h", key)) - 1,
     )
@@ -77,126 +70,64 @@ def stratified_split(
     ).drop("__h", "__b", "__offset", "__n", "__rank")
 
 
-# ---------------------------------------------------------------- shapes
-
-
-def to_long(wide: DataFrame, ids: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """``ids..., feature, value``: one row per id and feature (``unpivot``)."""
-    if not features:
-        return wide.select(*ids, F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("value")).where("false")
-    return wide.unpivot(list(ids), [_quoted(f).alias(f) for f in features], "feature", "value")
-
-
 # ---------------------------------------------------------------- pruning
 
 
-def prune_features(train: DataFrame, features: Sequence[str], sparse_limit: float = 0.95) -> DataFrame:
-    """``feature, kept, reason`` decided on ``train`` in one scan.
+def prune_features(train: DataFrame, sparse_limit: float = 0.95) -> DataFrame:
+    """``feature, kept, reason`` decided on the long-form values ``train`` in one scan.
 
     Constant: at most one distinct non-null value (all-NULL included).
     Sparse: NULL share strictly above ``sparse_limit``.
     """
-    profile = column_profile(train, list(features))
     constant = F.col("n_distinct_le1")
     sparse = (F.col("n_missing") / F.col("n_rows")) > F.lit(sparse_limit)
     reason = F.when(constant & sparse, F.lit("constant,sparse")).when(constant, F.lit("constant")).when(
         sparse, F.lit("sparse")
     )
-    return profile.select("feature", (~(constant | sparse)).alias("kept"), reason.alias("reason"))
+    return feature_profile(train).select("feature", (~(constant | sparse)).alias("kept"), reason.alias("reason"))
 
 
 # ---------------------------------------------------------------- fitted state
 
 
-@dataclass(frozen=True)
-class FeatureState:
-    feature: str
-    median: float | None
-    mean: float | None
-    sd: float | None
-
-    @property
-    def sd_used(self) -> float | None:
-        if self.sd is None:
-            return None
-        return 1.0 if self.sd == 0 else self.sd
-
-
-@dataclass(frozen=True)
-class Preparation:
-    """Fitted preparation: kept features with train median, mean and sd."""
-
-    states: tuple[FeatureState, ...]
-
-    @property
-    def features(self) -> list[str]:
-        return [s.feature for s in self.states]
-
-    def impute(self, df: DataFrame) -> DataFrame:
-        """Replace NULL feature values with the train medians; keep other columns."""
-        return df.withColumns(
-            {s.feature: F.coalesce(_quoted(s.feature), F.lit(s.median).cast("double")) for s in self.states}
-        )
-
-    def standardize(self, df: DataFrame) -> DataFrame:
-        """Impute, then scale each feature by the train mean and sd (1 where sd is 0)."""
-        imputed = self.impute(df)
-        return imputed.withColumns(
-            {
-                s.feature: (_quoted(s.feature) - F.lit(s.mean)) / F.lit(s.sd_used)
-                for s in self.states
-            }
-        )
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(s.feature, s.median, s.mean, s.sd, s.sd_used) for s in self.states]
-        return spark.createDataFrame(
-            rows, "feature string, median double, mean double, sd double, sd_used double"
-        )
+def approx_medians(train: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate medians (``feature, median``): each is an observed value whose
+    rank is within ``n / accuracy`` of the middle, from a mergeable sketch."""
+    known = train.where(F.col("value").isNotNull())
+    return known.groupBy("feature").agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
 
 
-def exact_medians(train: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
-    """Exact median of each feature's non-null values (middle pair averaged).
+def fit_preparation(train: DataFrame) -> DataFrame:
+    """``feature, median, mean, sd, sd_used`` of long-form train values.
 
-    Computed in long form grouped by feature with ``exact_quantile_values``, which
-    orders only a narrow band of values around each feature's middle rank.
+    The median is exact over the non-null values (middle pair averaged). Mean and
+    population sd are those of the values with NULLs replaced by the median.
+    ``sd_used`` is 1 where ``sd`` is 0. Features without a value have no row.
     """
-    if not features:
-        return {}
-    got = exact_quantile_values(to_long(train, [], features), "feature", "value", 0.5)
-    return {f: got.get(f) for f in features}
+    medians = exact_quantiles(train, ["feature"], "value", [0.5]).withColumnRenamed("q0", "median")
+    imputed = F.coalesce("value", "median")
+    stats = join_lookup(train, medians, "feature").groupBy("feature", "median").agg(
+        F.avg(imputed).alias("mean"), F.stddev_pop(imputed).alias("sd")
+    )
+    return store(stats.withColumn("sd_used", F.when(F.col("sd") == 0, 1.0).otherwise(F.col("sd"))), "preparation")
 
 
-def approx_medians(train: DataFrame, features: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """Approximate medians (``feature, median``): each is an observed value whose
-    rank is within ``n / accuracy`` of the middle, from a mergeable sketch."""
-    long = to_long(train, [], features).where(F.col("value").isNotNull())
-    return long.groupBy("feature").agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
+def impute(values: DataFrame, preparation: DataFrame) -> DataFrame:
+    """Long-form ``values`` of the prepared features, NULLs replaced by the train medians."""
+    return values.join(preparation.select("feature", "median"), "feature").withColumn(
+        "value", F.coalesce("value", "median")
+    ).select(values.columns)
 
 
-def fit_preparation(train: DataFrame, features: Sequence[str]) -> Preparation:
-    """Fit medians on train, then mean and population sd of the imputed train values.
+def scaled(value: Column, median: Column, mean: Column, sd_used: Column) -> Column:
+    """``value``, or the median where it is NULL, scaled by the train mean and sd."""
+    return (F.coalesce(value, median) - mean) / sd_used
 
-    Both statistics are computed in long form grouped by feature; the
-    medians reach the imputation as a literal map from feature to median.
-    """
-    medians = exact_medians(train, features)
-    if not features:
-        return Preparation(())
-    median_of = F.create_map(
-        *[x for f in features for x in (F.lit(f), F.lit(medians[f]).cast("double"))]
-    )
-    long = to_long(train, [], features)
-    imputed = F.coalesce(F.col("value"), F.element_at(median_of, F.col("feature")))
-    stats = {
-        r["feature"]: (r["mean"], r["sd"])
-        for r in long.groupBy("feature").agg(
-            F.avg(imputed).alias("mean"), F.stddev_pop(imputed).alias("sd")
-        ).collect()
-    }
-    return Preparation(
-        tuple(FeatureState(f, medians[f], *stats.get(f, (None, None))) for f in features)
-    )
+
+def standardize(values: DataFrame, preparation: DataFrame) -> DataFrame:
+    """Long-form ``values`` of the prepared features, imputed and scaled."""
+    value = scaled(*[F.col(name) for name in ("value", "median", "mean", "sd_used")])
+    return values.join(preparation, "feature").withColumn("value", value).select(values.columns)
 
 
 # ---------------------------------------------------------------- weights
@@ -222,4 +153,4 @@ def class_weights(train: DataFrame, label: str, positive_weight: float = 9.0) ->
 
 def with_weight(df: DataFrame, weights: DataFrame, label: str, weight_column: str, out: str = "weight") -> DataFrame:
     """Attach a per-label weight column (the weights table has one row per label)."""
-    return join_lookup(df, weights.select(label, F.col(weight_column).alias(out)), label, "left")
+    return df.join(F.broadcast(weights.select(label, F.col(weight_column).alias(out))), label, "left")

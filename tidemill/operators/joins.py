@@ -1,35 +1,19 @@
-"""Joins against lookup tables whose size is checked before broadcasting."""
+"""Joins against lookup tables whose size is known before the join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+from tidemill.workspace import store
 
 
-def fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``lookup`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
-    large the table is.
-    """
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
-def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a lookup table on ``on``.
 
-    The lookup is broadcast when its row count is within ``max_rows``: every
-    executor joins its fact rows locally and a hot fact key costs nothing
-    extra. A larger lookup falls back to a shuffled join, where adaptive
-    execution splits skewed partitions.
+    The lookup is computed once and written, so Spark plans the join with its
+    size in bytes: within ``spark.sql.autoBroadcastJoinThreshold`` every executor
+    joins its fact rows locally and a hot fact key costs nothing extra. A larger
+    lookup is joined by a shuffle, where adaptive execution splits skewed
+    partitions.
     """
-    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
-    return facts.join(side, on, how)
+    return facts.join(store(lookup, "lookup"), on, how)

@@ -1,9 +1,8 @@
 """Tree-ensemble classifiers on a prepared feature table, with MLlib.
 
-Training data is a DataFrame with feature columns, a 0/1 label and a weight
-column. Features are assembled into one vector column early, so wide
-feature sets stay compact. The assembled training set is laid out canonically
-and checkpointed before fitting (see ``training_set``).
+Training data is a DataFrame with one vector column of features, a 0/1 label and
+a weight column. It is laid out canonically and checkpointed before fitting (see
+``training_set``).
 
 Scores are the model's probability of label 1; the default prediction is 1
 only when the score is above 0.5 (exactly 0.5 gives 0).
@@ -18,7 +17,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +28,6 @@ FEATURES = "features"
 UNLIMITED_DEPTH = 30  # MLlib's deepest tree
 
 
-def assemble(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """``keep...`` plus one vector column of ``features``."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid="keep")
-    return assembler.transform(df.select(*keep, *[F.col(f"`{f}`").cast("double").alias(f) for f in features])).select(
-        *keep, FEATURES
-    )
-
-
 ROWS_PER_PARTITION = 100_000
 
 

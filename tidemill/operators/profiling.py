@@ -1,8 +1,7 @@
 """Profiles of a table: shape, class shares, missing values and column kinds.
 
-Column profiles (missing counts, constant, sparse and boolean columns) are
-computed in one scan: the columns are unpivoted and aggregated per column
-name, with map-side partial aggregation.
+Feature profiles (missing counts, constant, sparse and boolean features) are one
+aggregate over values in long form.
 """
 
 from __future__ import annotations
@@ -61,24 +60,18 @@ def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return df.orderBy(key).limit(n)
 
 
-def column_profile(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``feature, n_rows, n_missing, n_distinct_le1, n_distinct_capped, is_boolean``.
+def feature_profile(values: DataFrame) -> DataFrame:
+    """``feature, n_rows, n_missing, n_distinct_le1, n_distinct_capped, is_boolean`` of long-form values.
 
-    The columns are unpivoted to ``(feature, value)`` and aggregated per
-    feature: one scan, partial aggregation per partition, and features spread
-    over tasks. ``n_distinct_le1`` is true when the column has at most one
-    distinct non-null value (min equals max, NULL-safe), which avoids exact
-    distinct counts; ``n_distinct_capped`` is 0, 1, or 2 for "two or more".
-    ``is_boolean`` is true when every non-null value is 0 or 1 (all-NULL
-    columns qualify).
+    ``values`` has one row ``feature, value`` per row and feature. One aggregate
+    with partial results per partition gives everything. ``n_distinct_le1`` is
+    true when a feature has at most one distinct non-null value (min equals max,
+    NULL-safe), which avoids exact distinct counts; ``n_distinct_capped`` is 0, 1,
+    or 2 for "two or more". ``is_boolean`` is true when every non-null value is 0
+    or 1 (all-NULL features qualify).
     """
-    schema = "feature string, n_rows bigint, n_missing bigint, n_distinct_le1 boolean, " \
-             "n_distinct_capped bigint, is_boolean boolean"
-    if not columns:
-        return df.sparkSession.createDataFrame([], schema)
-    long = df.unpivot([], [F.col(f"`{c}`").cast("double").alias(c) for c in columns], "feature", "value")
     value = F.col("value")
-    stats = long.groupBy("feature").agg(
+    stats = values.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(value.isNull()).alias("n_missing"),
         F.min(value).alias("lo"),

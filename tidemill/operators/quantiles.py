@@ -9,8 +9,8 @@ statistics, which are interpolated linearly like ``percentile``. Only the
 band (about ``4 / accuracy`` of a group's rows, fewer after grouping equal
 values) is ever ordered.
 
-If the sketch's band misses a target rank, which its error bound rules out,
-the plain ``percentile`` aggregate is used instead, so results stay exact.
+If a band misses its target rank, the pass is repeated with bands ten times as
+wide, up to bands that hold every value.
 """
 
 from __future__ import annotations
@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemill.operators.joins import join_lookup
+from tidemill.workspace import store
 
 DEFAULT_ACCURACY = 10_000
 
 
-def _banded(df: DataFrame, by: list[str], value: str, probs: list[float], accuracy: int):
-    """(values, per-group-and-probability result with a ``covered`` flag)."""
-    margin = 2.0 / accuracy
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
+def _banded(vals: DataFrame, by: list[str], probs: list[float], accuracy: int, margin: float) -> DataFrame:
+    """Per group and probability the quantile, with a ``covered`` flag."""
     edges = []
     for p in probs:
         edges += [max(0.0, p - margin), min(1.0, p + margin)]
@@ -42,8 +41,8 @@ def _banded(df: DataFrame, by: list[str], value: str, probs: list[float], accura
         targets.append(
             F.struct(
                 F.lit(i).alias("i"),
-                F.col("__e")[2 * i].alias("lo"),
-                F.col("__e")[2 * i + 1].alias("hi"),
+                (F.lit(float("-inf")) if p <= margin else F.col("__e")[2 * i]).alias("lo"),
+                (F.lit(float("nan")) if p >= 1 - margin else F.col("__e")[2 * i + 1]).alias("hi"),  # NaN sorts last
                 r.alias("r"),
                 F.floor(r).alias("k_lo"),
                 F.ceil(r).alias("k_hi"),
@@ -69,7 +68,7 @@ def _banded(df: DataFrame, by: list[str], value: str, probs: list[float], accura
     covered = (F.col("below") <= F.col("k_lo")) & (F.col("k_hi") < F.col("below") + F.col("inside"))
     frac = F.col("r") - F.col("k_lo")
     q = F.when(covered, F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac)
-    return vals, picked.select(*by, "i", q.alias("q"), covered.alias("covered"))
+    return picked.select(*by, "i", q.alias("q"), covered.alias("covered"))
 
 
 def exact_quantiles(
@@ -83,25 +82,12 @@ def exact_quantiles(
     non-null ``value`` per group, one column per probability."""
     by = list(by)
     probs = [float(p) for p in probs]
-    vals, per_prob = _banded(df, by, value, probs, accuracy)
-    if per_prob.where(~F.col("covered")).limit(1).count() > 0:
-        exact = vals.groupBy(*by).agg(F.percentile("__v", probs).alias("__q"))
-        return exact.select(*by, *[F.col("__q")[i].alias(f"q{i}") for i in range(len(probs))])
-    return per_prob.groupBy(*by).agg(
+    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
+    margin = 2.0 / accuracy
+    found = store(_banded(vals, by, probs, accuracy, margin), "quantiles")
+    while margin < 1 and not found.where("not covered").isEmpty():
+        margin *= 10
+        found = store(_banded(vals, by, probs, accuracy, margin), "quantiles")
+    return found.groupBy(*by).agg(
         *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))]
     )
-
-
-def exact_quantile_values(
-    df: DataFrame, by: str, value: str, prob: float, accuracy: int = DEFAULT_ACCURACY
-) -> dict:
-    """``{group: quantile}`` for a result small enough to return to the caller
-    (one value per group), computed with a single pass of the banded plan."""
-    vals, per_prob = _banded(df, [by], value, [float(prob)], accuracy)
-    rows = per_prob.collect()
-    out = {r[by]: r["q"] for r in rows if r["covered"]}
-    missed = [r[by] for r in rows if not r["covered"]]
-    if missed:
-        exact = vals.where(F.col(by).isin(missed)).groupBy(by).agg(F.percentile("__v", float(prob)).alias("q"))
-        out.update({r[by]: r["q"] for r in exact.collect()})
-    return out

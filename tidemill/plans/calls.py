@@ -5,43 +5,43 @@ Each call has three text cells (``channel_1`` for the customer, ``channel_2``
 for the agent, ``ratios``) holding ``{'segments': {...}, 'overall': {...}}``.
 Features are named ``<column>_overall_<key>`` for every overall key seen in
 that column over the whole table, and ``<column>_<segment>_<key>`` for the
-channel segments. The key names are learned with one distributed
-``distinct`` (like ``pivot`` learns its values); the values are then read by
-one projection into a wide table, one column per feature, which is what
-profiling and MLlib work on.
+channel segments. The cells are parsed once, into maps. Features stay data: a
+small table lists their names, values are rows ``call_id, feature, value``, and
+models get one vector per call.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemill.functions.literals import as_number, cell_parsed, map_key_count, parse_dict_cell, segment_maps
+from tidemill.functions.literals import (
+    NUMBERS, dict_of, map_key_count, number_dicts_at, numbers_at, parse_dict_cell,
+)
 from tidemill.operators import evaluation as ev
 from tidemill.operators import models as ml
 from tidemill.operators.features import (
-    Preparation,
     approx_medians,
     class_weights,
     fit_preparation,
+    impute,
     prune_features,
+    scaled,
+    standardize,
     stratified_split,
-    to_long,
     with_weight,
 )
-from tidemill.operators.profiling import class_distribution, column_profile, preview, table_shape, table_shape_sql
+from tidemill.operators.profiling import class_distribution, feature_profile, preview, table_shape, table_shape_sql
 from tidemill.sources.tables import read_source, spread
-from tidemill.workspace import checkpoint_root, fresh_folder
-
-log = logging.getLogger(__name__)
+from tidemill.workspace import fresh_folder, store
 
 CELL_COLUMNS = ["channel_1", "channel_2", "ratios"]
 SEGMENT_COLUMNS = ["channel_1", "channel_2"]
-MAX_FEATURES = 100_000  # a safety bound on learned feature names, far above real schemas
 
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
@@ -52,142 +52,94 @@ SPARSE_LIMIT = 0.95
 # ---------------------------------------------------------------- parsing
 
 
-def parse_calls(calls: DataFrame) -> DataFrame:
-    """``call_id, label`` plus ``p_<cell>`` (parsed struct) and ``s_<cell>``
-    (segments as dicts) for each cell column."""
-    parsed = spread(calls).select(
-        "call_id", "label", *CELL_COLUMNS, *[parse_dict_cell(F.col(c)).alias(f"p_{c}") for c in CELL_COLUMNS]
-    )
-    return parsed.withColumns({f"s_{c}": segment_maps(F.col(f"p_{c}.segments")) for c in SEGMENT_COLUMNS})
+def parse_dicts(calls: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep...`` and per cell column ``dict_<column>``, a variant that is NULL unless the text is a dict."""
+    parsed = spread(calls).select(*keep, *[parse_dict_cell(F.col(c)).alias(f"dict_{c}") for c in CELL_COLUMNS])
+    return parsed.select(*keep, *[dict_of(F.col(f"dict_{c}")).alias(f"dict_{c}") for c in CELL_COLUMNS])
 
 
 def dict_parse_report(calls: DataFrame) -> DataFrame:
     """One row per call and cell: whether it parsed, key counts, corrupt text."""
-    parsed = parse_calls(calls)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("cell"),
-                cell_parsed(F.col(c), F.col(f"p_{c}")).alias("parsed"),
-                F.col(f"p_{c}.overall").alias("overall"),
-                F.col(f"p_{c}.segments").alias("segments"),
-                F.when(F.col(c).isNotNull() & ~cell_parsed(F.col(c), F.col(f"p_{c}")), F.col(c)).alias("corrupt_text"),
-            )
-            for c in CELL_COLUMNS
-        ]
-    )
-    exploded = parsed.select("call_id", F.inline(cells))
-    return exploded.select(
-        "call_id",
-        "cell",
-        "parsed",
-        map_key_count(F.col("overall")).alias("n_overall_keys"),
-        map_key_count(F.col("segments")).alias("n_segments"),
-        "corrupt_text",
-    )
-
-
-# ---------------------------------------------------------------- features
-
-
-def overall_feature_names(parsed: DataFrame) -> list[str]:
-    """Sorted ``<column>_overall_<key>`` names over the whole table."""
-    parts = [
-        parsed.select(F.explode(F.map_keys(F.col(f"p_{c}.overall"))).alias("key")).select(
-            F.concat(F.lit(f"{c}_overall_"), F.col("key")).alias("name")
+    cells = F.array(*[
+        F.struct(
+            F.lit(c).alias("cell"),
+            F.col(f"dict_{c}").isNotNull().alias("parsed"),
+            map_key_count(_entries(f"dict_{c}", "overall")).alias("n_overall_keys"),
+            map_key_count(_entries(f"dict_{c}", "segments")).alias("n_segments"),
+            F.when(F.col(f"dict_{c}").isNull(), F.col(c)).alias("corrupt_text"),
         )
         for c in CELL_COLUMNS
-    ]
-    return _collect_names(parts)
-
-
-def segment_feature_names(parsed: DataFrame) -> list[str]:
-    """Sorted ``<column>_<segment>_<key>`` names of dict segments of the channels."""
-    parts = []
-    for c in SEGMENT_COLUMNS:
-        seg = parsed.select(F.explode(F.col(f"s_{c}")).alias("segment", "values")).where(F.col("values").isNotNull())
-        keys = seg.select("segment", F.explode(F.map_keys("values")).alias("key"))
-        parts.append(keys.select(F.concat(F.lit(f"{c}_"), F.col("segment"), F.lit("_"), F.col("key")).alias("name")))
-    return _collect_names(parts)
+    ])
+    return parse_dicts(calls, ["call_id", *CELL_COLUMNS]).select("call_id", F.inline(cells))
 
 
-def _collect_names(parts: list[DataFrame]) -> list[str]:
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    names = sorted(r["name"] for r in union.distinct().limit(MAX_FEATURES + 1).collect())
-    if len(names) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} distinct feature names")
-    return names
+def _entries(found: str, key: str) -> Column:
+    return F.try_variant_get(F.col(found), f"$.{key}", "map<string,variant>")
 
 
-def _overall_value(name: str) -> Column:
-    for c in CELL_COLUMNS:
-        prefix = f"{c}_overall_"
-        if name.startswith(prefix):
-            return as_number(F.try_element_at(F.col(f"p_{c}.overall"), F.lit(name[len(prefix):])))
-    raise ValueError(name)
+# ---------------------------------------------------------------- features
 
 
-def _segment_value(name: str, segment_keys: dict[str, tuple[str, str, str]]) -> Column:
-    c, segment, key = segment_keys[name]
-    return as_number(F.try_element_at(F.try_element_at(F.col(f"s_{c}"), F.lit(segment)), F.lit(key)))
+def _value(cell: Column, name: Column) -> Column:
+    """The number in a cell (``overall``, ``segments``) at a feature's place (``segment``, ``key``)."""
+    in_segment = F.try_element_at(F.try_element_at(cell["segments"], name["segment"]), name["key"])
+    return F.when(name["segment"].isNull(), F.try_element_at(cell["overall"], name["key"])).otherwise(in_segment)
 
 
 @dataclass(frozen=True)
 class CallFeatures:
-    """A wide table ``call_id, label, <features>...`` and its feature names."""
+    """``calls``: call_id, label and a map from cell column to its numbers.
+    ``names``: each feature with its place: cell, segment (NULL: overall) and key."""
 
-    wide: DataFrame
-    names: list[str]
+    calls: DataFrame
+    names: DataFrame
+
+    def values(self, calls: DataFrame | None = None, keep: Sequence[str] = ("call_id",)) -> DataFrame:
+        """``keep..., feature, value``: every feature for every call (of ``calls``, if given)."""
+        cells = (self.calls if calls is None else calls).select(*keep, F.explode("cells").alias("cell", "numbers"))
+        value = _value(F.col("numbers"), F.col("place"))
+        return cells.join(self.names, "cell").select(*keep, "feature", value.alias("value"))
+
+
+def _features(calls: DataFrame, segment_columns: Sequence[str]) -> CallFeatures:
+    no_segments = F.lit(None).cast(f"map<string,{NUMBERS}>")
+    cells = []
+    for c in CELL_COLUMNS:
+        found = F.col(f"dict_{c}")
+        segments = number_dicts_at(found, "segments") if c in segment_columns else no_segments
+        cells += [F.lit(c), F.struct(numbers_at(found, "overall").alias("overall"), segments.alias("segments"))]
+    parsed = store(
+        parse_dicts(calls, ["call_id", "label"]).select("call_id", "label", F.create_map(*cells).alias("cells")),
+        "call-cells",
+    )
+
+    numbers = parsed.select(F.explode("cells").alias("cell", "numbers"))
+    overall = numbers.select("cell", F.lit(None).cast("string").alias("segment"), F.explode(F.map_keys("numbers.overall")).alias("key"))
+    segments = numbers.select("cell", F.explode("numbers.segments").alias("segment", "found"))
+    places = overall.union(segments.select("cell", "segment", F.explode(F.map_keys("found")).alias("key"))).distinct()
+    feature = F.concat_ws("_", "cell", F.coalesce("segment", F.lit("overall")), "key")
+    # a name with two places means the overall one: NULL sorts first
+    place = F.min(F.struct("segment", "key", "cell")).alias("place")
+    names = places.groupBy(feature.alias("feature")).agg(place).select("feature", "place.cell", "place")
+    return CallFeatures(parsed, store(names, "feature-names"))
 
 
 def overall_features(calls: DataFrame) -> CallFeatures:
-    parsed = parse_calls(calls)
-    names = overall_feature_names(parsed)
-    wide = parsed.select("call_id", "label", *[_overall_value(n).alias(n) for n in names])
-    return CallFeatures(wide, names)
+    """Features from the overall dicts of all cells."""
+    return _features(calls, ())
 
 
 def segment_features(calls: DataFrame) -> CallFeatures:
-    """Overall features plus channel segment features, in one wide table."""
-    parsed = parse_calls(calls)
-    overall = overall_feature_names(parsed)
-    seg_keys: dict[str, tuple[str, str, str]] = {}
-    seg_rows = []
-    for c in SEGMENT_COLUMNS:
-        seg = parsed.select(F.explode(F.col(f"s_{c}")).alias("segment", "values")).where(F.col("values").isNotNull())
-        seg_rows.append(
-            seg.select(F.lit(c).alias("c"), "segment", F.explode(F.map_keys("values")).alias("key"))
-        )
-    union = seg_rows[0].unionByName(seg_rows[1]).distinct()
-    found = union.limit(MAX_FEATURES + 1).collect()
-    if len(found) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} distinct segment features")
-    for r in found:
-        seg_keys[f"{r['c']}_{r['segment']}_{r['key']}"] = (r["c"], r["segment"], r["key"])
-    segment_names = sorted(n for n in seg_keys if n not in overall)
-    wide = parsed.select(
-        "call_id",
-        "label",
-        *[_overall_value(n).alias(n) for n in overall],
-        *[_segment_value(n, seg_keys).alias(n) for n in segment_names],
-    )
-    return CallFeatures(wide, overall + segment_names)
+    """Overall features plus those of each channel segment that is a dict."""
+    return _features(calls, SEGMENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- profiles
 
 
-def feature_profile(features: CallFeatures) -> DataFrame:
-    """Per feature over all calls: ``feature, n_rows, n_missing, n_distinct_le1,
-    n_distinct_capped, is_boolean`` from a single scan."""
-    return column_profile(features.wide, features.names)
-
-
 def null_counts(features: CallFeatures) -> DataFrame:
     """Missing values per feature, plus a total row with feature NULL."""
-    profile = feature_profile(features)
+    profile = feature_profile(features.values())
     per_feature = profile.select(
         "feature", F.col("n_missing").cast("bigint").alias("n_missing"),
         (F.col("n_missing") / F.col("n_rows")).alias("missing_share"),
@@ -201,18 +153,18 @@ def null_counts(features: CallFeatures) -> DataFrame:
 
 
 def constant_features(features: CallFeatures) -> DataFrame:
-    return feature_profile(features).where("n_distinct_le1").select(
+    return feature_profile(features.values()).where("n_distinct_le1").select(
         "feature", F.col("n_distinct_capped").alias("n_distinct")
     )
 
 
 def sparse_features(features: CallFeatures, limit: float = SPARSE_LIMIT) -> DataFrame:
     share = F.col("n_missing") / F.col("n_rows")
-    return feature_profile(features).where(share > F.lit(limit)).select("feature", share.alias("missing_share"))
+    return feature_profile(features.values()).where(share > F.lit(limit)).select("feature", share.alias("missing_share"))
 
 
 def boolean_features(features: CallFeatures) -> DataFrame:
-    return feature_profile(features).where("is_boolean").select("feature")
+    return feature_profile(features.values()).where("is_boolean").select("feature")
 
 
 def top_missing(features: CallFeatures, k: int = 10) -> DataFrame:
@@ -233,16 +185,17 @@ def split_calls(calls: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PreparedCalls:
-    """Features with their split, the pruning decision and fitted preparation."""
+    """Calls with their split, the pruning decision and fitted preparation."""
 
     features: CallFeatures
-    table: DataFrame  # call_id, label, split, fold, features...
+    table: DataFrame  # call_id, label, split, fold, cells
     pruning: DataFrame
-    preparation: Preparation
+    preparation: DataFrame  # one row per kept feature
+    states: list[Row]  # the same with each feature's place, by name
 
     @property
     def kept(self) -> list[str]:
-        return self.preparation.features
+        return [s.feature for s in self.states]
 
     def train(self) -> DataFrame:
         return self.table.where(F.col("split") == "train")
@@ -250,22 +203,41 @@ class PreparedCalls:
     def test(self) -> DataFrame:
         return self.table.where(F.col("split") == "test")
 
+    def values(self) -> DataFrame:
+        """``call_id, split, feature, value`` before preparation."""
+        return self.features.values(self.table, ["call_id", "split"])
+
+    def vector(self, features: Sequence[str]) -> Column:
+        """The standardized ``features`` of a row of ``table``, in name order."""
+        wanted = set(features)
+        states = F.array(*[
+            F.struct(
+                F.lit(s.place.cell).alias("cell"), F.lit(s.place.segment).cast("string").alias("segment"),
+                F.lit(s.place.key).alias("key"),
+                *[F.lit(s[name]).cast("double").alias(name) for name in ("median", "mean", "sd_used")],
+            )
+            for s in self.states if s.feature in wanted
+        ])
+
+        def number(state: Column) -> Column:
+            value = _value(F.try_element_at(F.col("cells"), state["cell"]), state)
+            return scaled(value, state["median"], state["mean"], state["sd_used"])
+
+        return array_to_vector(F.transform(states, number))
+
 
 def prepare(features: CallFeatures) -> PreparedCalls:
     """Split, prune on train, and fit medians, means and sds on train.
 
-    The split feature table is checkpointed: pruning, fitting and every model
-    read it again, and cutting the lineage keeps the parsing out of later
-    plans (and out of their recomputation when an executor is lost).
+    The split calls are stored: pruning, fitting and every model read them again.
     """
-    split = split_calls(features.wide).select("call_id", "split", "fold")
-    checkpoint_root(features.wide.sparkSession)
-    table = features.wide.join(split, "call_id", "inner").checkpoint(eager=True)
-    train = table.where(F.col("split") == "train")
-    pruning = prune_features(train, features.names, SPARSE_LIMIT)
-    kept_set = {r["feature"] for r in pruning.where("kept").collect()}
-    kept = [n for n in features.names if n in kept_set]
-    return PreparedCalls(features, table, pruning, fit_preparation(train, kept))
+    split = split_calls(features.calls).select("call_id", "split", "fold")
+    table = store(features.calls.join(split, "call_id"), "split-calls")
+    train = features.values(table.where(F.col("split") == "train"))
+    pruning = store(prune_features(train, SPARSE_LIMIT), "pruning")
+    preparation = fit_preparation(train.join(pruning.where("kept"), "feature", "left_semi"))
+    states = preparation.join(features.names, "feature").orderBy("feature").collect()
+    return PreparedCalls(features, table, pruning, preparation, states)
 
 
 # ---------------------------------------------------------------- models
@@ -316,15 +288,12 @@ BOOSTED_SAMPLES = 100
 
 
 def _model_sets(p: PreparedCalls, features: list[str], weight: str, positive_weight: float = 9.0):
-    """Assembled (train, test) frames of standardized ``features`` with a weight column."""
-    keep = set(features)
-    prep = Preparation(tuple(s for s in p.preparation.states if s.feature in keep))
-    table = prep.standardize(p.table)
+    """(train, test) frames with the vector of standardized ``features`` and a weight column."""
     weights = class_weights(p.train(), "label", positive_weight)
-    table = with_weight(table, weights, "label", weight)
-    assembled = ml.assemble(table, features, ["call_id", "label", "split", "fold", "weight"])
-    train = ml.training_set(assembled.where(F.col("split") == "train"), "call_id")
-    return train, assembled.where(F.col("split") == "test")
+    table = with_weight(p.table, weights, "label", weight)
+    rows = table.select("call_id", "label", "split", "fold", "weight", p.vector(features).alias(ml.FEATURES))
+    train = ml.training_set(rows.where(F.col("split") == "train"), "call_id")
+    return train, rows.where(F.col("split") == "test")
 
 
 def train_and_score(p: PreparedCalls, features: list[str], params, weight: str = "balanced_weight"):
@@ -342,7 +311,14 @@ def importances_frame(spark: SparkSession, model, features: list[str]) -> DataFr
 
 
 def top_k_features(importances: DataFrame, k: int = TOP_K) -> list[str]:
-    return [r["feature"] for r in importances.where(F.col("rank") <= k).orderBy("rank").collect()]
+    return [r["feature"] for r in importances.where(F.col("rank") <= k).orderBy("feature").collect()]
+
+
+def retrain_top_features(p: PreparedCalls, model, k: int = TOP_K) -> tuple[DataFrame, float]:
+    """Test scores of a baseline forest on the ``k`` features most important to
+    ``model``, and the share of the kept features that this removes."""
+    top = top_k_features(importances_frame(p.table.sparkSession, model, p.kept), k)
+    return train_and_score(p, top, BASELINE_FOREST)[1], 1 - len(top) / len(p.kept)
 
 
 def threshold_report(scores: DataFrame, grid: list[float], rule: str = "best_f1") -> DataFrame:
@@ -544,13 +520,11 @@ def call_dict_parse_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def call_overall_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = overall_features(_calls(spark, tables_dir))
-    return to_long(f.wide, ["call_id"], f.names)
+    return overall_features(_calls(spark, tables_dir)).values()
 
 
 def call_segment_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = segment_features(_calls(spark, tables_dir))
-    return to_long(f.wide, ["call_id"], f.names)
+    return segment_features(_calls(spark, tables_dir)).values()
 
 
 def call_table_shape_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -595,28 +569,27 @@ def call_cv_folds_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def call_prune_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = overall_features(_calls(spark, tables_dir))
-    split = split_calls(f.wide).select("call_id", "split")
-    train = f.wide.join(split, "call_id").where(F.col("split") == "train")
-    return prune_features(train, f.names, SPARSE_LIMIT)
+    train = split_calls(f.calls).where(F.col("split") == "train").select("call_id")
+    return prune_features(f.values(f.calls.join(train, "call_id")), SPARSE_LIMIT)
 
 
 def call_preprocessor_state_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare(overall_features(_calls(spark, tables_dir))).preparation.to_frame(spark)
+    return prepare(overall_features(_calls(spark, tables_dir))).preparation
 
 
 def call_impute_median_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = prepare(overall_features(_calls(spark, tables_dir)))
-    return to_long(p.preparation.impute(p.table), ["call_id", "split"], p.kept)
+    return impute(p.values(), p.preparation)
 
 
 def call_standardize_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = prepare(overall_features(_calls(spark, tables_dir)))
-    return to_long(p.preparation.standardize(p.table), ["call_id", "split"], p.kept)
+    return standardize(p.values(), p.preparation)
 
 
 def call_impute_median_approx_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = prepare(overall_features(_calls(spark, tables_dir)))
-    return approx_medians(p.train(), p.kept)
+    return approx_medians(p.values().where("split = 'train'").join(p.preparation, "feature", "left_semi"))
 
 
 def call_class_weights_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -812,10 +785,7 @@ def call_feature_importances_query(spark: SparkSession, tables_dir: str) -> Data
 def call_top15_forest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = prepare(overall_features(_calls(spark, tables_dir)))
     model, _ = train_and_score(p, p.kept, BASELINE_FOREST)
-    top = top_k_features(importances_frame(spark, model, p.kept))
-    if p.kept:
-        log.info("top-%d forest removes %.1f%% of kept features", TOP_K, 100 * (len(p.kept) - len(top)) / len(p.kept))
-    return train_and_score(p, top, BASELINE_FOREST)[1]
+    return retrain_top_features(p, model)[0]
 
 
 def call_segment_forest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
