@@ -22,6 +22,12 @@ def test_odd_rows(odd_documents, odd_texts):
         assert (by_id[i].lang_pred, by_id[i].score, by_id[i].rejected) == ("und", 0.0, True)
 
 
+def test_repeated_ids_give_one_piece(spark):
+    rows = [(1, f"le chat {i}", "fr") for i in range(50)] + [(2, "the cat", "en"), (None, "der Hund", "de")]
+    learned = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert learned == {"fr": b"0 chat le", "en": b"cat the", "de": b"der hund"}
+
+
 def test_nothing_to_learn_from(no_documents, odd_documents):
     assert learn_languages(no_documents) == {}
     assert {r.lang_pred for r in identify_languages(odd_documents, {}, ["doc_id"]).collect()} == {"und"}

@@ -32,6 +32,11 @@ def test_phrases_against_plain_search(spark, odd_documents, odd_texts, sf0001, t
     check(spark.read.parquet(f"{sf0001}/documents.parquet"), table_texts)
 
 
+def test_repeated_rows_count_alike(spark):
+    texts = [(1, "under the mit"), (1, "under the mit"), (2, "CC BY-NC"), (2, "CC BY-NC"), (None, None), (None, None)]
+    check(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+
+
 def test_notices_with_changed_words(spark):
     notice = next(text for label, text in NOTICES if label == "bsd")
     words = notice.split()

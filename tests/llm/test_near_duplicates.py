@@ -53,6 +53,13 @@ def test_chains_link_through_the_middle(spark):
     assert [r.doc_id for r in drop_near_duplicates(docs, 85).collect()] == [0]
 
 
+def test_repeated_rows_stay_once(spark):
+    text = prose(12, 40)
+    rows = [(1, text), (1, text), (2, text), (3, prose(13, 40)), (4, None), (4, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3, 4, 4]
+
+
 def test_large_bucket_of_half_similar_texts(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)
     base = prose(21, 160)

@@ -37,8 +37,9 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: Characters after a sensitive word in which candidates stand, and context characters on either side of one.
 REACH = 80
 CONTEXT = 512
-#: Additional compressed bytes per character from which a candidate is reported.
-MIN_NOVELTY = 0.8
+#: Additional compressed bytes from which a candidate is reported: per character, just below
+#: what random letters and digits need, and per candidate.
+MIN_NOVELTY, MIN_ADDED = 0.7, 2
 SETTINGS = zstandard.ZstdCompressionParameters.from_level(19, min_match=3)
 #: Common parts of identifiers, so that long names in code compress well.
 IDENTIFIERS = (
@@ -73,10 +74,10 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=known, compression_params=SETTINGS)
 
 
-def novelty(candidate: str, context: str) -> float:
-    """Compressed bytes per character that ``candidate`` adds after its context."""
+def added_bytes(candidate: str, context: str) -> int:
+    """Compressed bytes that ``candidate`` adds after its context."""
     size = lambda text: len(_compressor().compress(text.encode()))
-    return (size(context + " " + candidate) - size(context)) / len(candidate)
+    return size(context + " " + candidate) - size(context)
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -97,9 +98,9 @@ def _novel_strings(text: str, known: list[Span]) -> list[Span]:
     found: list[Span] = []
     looked_until, at = 0, 0
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(word.end(), looked_until), min(len(text), word.end() + REACH + CONTEXT)):
-            if m.start() > word.end() + REACH:
-                break
+        nearby = word.end() + REACH + CONTEXT
+        while (m := CANDIDATE.search(text, max(word.end(), looked_until), nearby)) and m.start() <= word.end() + REACH:
+            m = CANDIDATE.match(text, m.start())  # a long candidate goes on beyond what was searched
             looked_until = m.end()
             while at < len(known) and known[at].end <= m.start():
                 at += 1
@@ -108,7 +109,7 @@ def _novel_strings(text: str, known: list[Span]) -> list[Span]:
             if not re.search("[0-9]", m[0]) or not re.search("[A-Za-z]", m[0]):
                 continue
             around = text[max(0, m.start() - CONTEXT) : m.start()] + "\n" + text[m.end() : m.end() + CONTEXT]
-            if novelty(m[0], around) >= MIN_NOVELTY:
+            if added_bytes(m[0], around) >= MIN_NOVELTY * len(m[0]) + MIN_ADDED:
                 found.append(Span(m.start(), 3, m.end()))
     return found
 

@@ -46,15 +46,16 @@ def learn_languages(docs: DataFrame) -> dict[str, bytes]:
     language reach the driver, chosen by a hash of the id. No labelled text
     gives no dictionaries.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & (F.col("text") != "") & ~is_held_out()).select("doc_id", "lang")
+    labelled = docs.where(F.col("lang").isNotNull() & (F.col("text") != "") & ~is_held_out())
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = store(
-        labelled.withColumn("turn", F.row_number().over(by_hash)).where(F.col("turn") <= SAMPLE_DOCUMENTS), "language-sample"
-    ).select(F.col("doc_id").alias("sample_id"), "turn")
+    ranked_ids = labelled.select("doc_id", "lang").withColumn("turn", F.row_number().over(by_hash))
+    chosen = store(ranked_ids.where(F.col("turn") <= SAMPLE_DOCUMENTS), "language-sample")
+    chosen = chosen.select(F.col("doc_id").alias("sample_id"), F.col("lang").alias("sample_lang")).distinct()
+    is_chosen = F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("lang") == F.col("sample_lang"))
     sample = (
-        docs.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("sample_id")))  # SAMPLE_DOCUMENTS per language
-        .select("lang", "turn", F.substring("text", 1, SAMPLE_CHARACTERS).alias("piece"))
-        .where(F.col("lang").isNotNull() & F.col("piece").isNotNull())
+        labelled.join(F.broadcast(chosen), is_chosen)  # SAMPLE_DOCUMENTS per language
+        .groupBy("lang", "doc_id")  # one piece however many rows share an id
+        .agg(F.min(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("piece"))
     )
     words: dict[str, Counter[str]] = {}
     for row in sample.collect():

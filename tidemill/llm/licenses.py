@@ -50,9 +50,12 @@ def words_of(text: Column) -> Column:
 
 
 def _grams(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per word position with the run of words from there: ``gram`` and its ``gram_hash``."""
+    """One row per word position with the run of words from there: ``gram`` and its ``gram_hash``.
+
+    The position after the last word has a row too, with an empty run, so that texts without words keep one.
+    """
     run = [F.get("words", F.col("position") + i) for i in range(GRAM)]
-    at_words = rows.select(*keep, "words", F.posexplode_outer("words").alias("position", "word"))
+    at_words = rows.select(*keep, "words", F.posexplode(F.array_append("words", F.lit(None))).alias("position", "word"))
     return at_words.select(*keep, "position", F.xxhash64(*run).alias("gram_hash"), F.concat_ws(" ", *run).alias("gram"))
 
 
@@ -68,12 +71,11 @@ def template_positions(spark: SparkSession, phrases=PHRASES, notices=NOTICES) ->
 
 
 def license_spans(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:
-    """Licence spans of every document, and at least one row for each document.
+    """Licence spans of every document, and one row without a span for each document.
 
-    Returns ``doc_id, text_key, n_words, label, exact, first_word, end_word,
-    coverage``; a row without a span has null there and still carries ``n_words``.
-    Null and empty texts have 0 words. Rows equal in id and text are one
-    document.
+    Returns ``doc_id, text_key, n_words, copies, label, exact, first_word,
+    end_word, coverage``. Null and empty texts have 0 words. Rows equal in id and
+    text are one document; its row without a span counts them as ``copies``.
     """
     templates = template_positions(docs.sparkSession, phrases, notices)
     texts = docs.select(
@@ -85,14 +87,15 @@ def license_spans(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
     votes = (
         _grams(texts, ["doc_id", "text_key", "n_words"])
         .join(F.broadcast(templates), same_run, "left")  # as large as the templates given
-        .where("template is not null or coalesce(position, 0) = 0")  # a document's first position stands for it
+        .where("template is not null or position = n_words")  # the position after the last word stands for the document
         .withColumn("diagonal", F.col("position") - F.col("template_position"))
         .select("doc_id", "text_key", "n_words", "template", "label", "exact", "runs", "diagonal", "position")
     )
     document = ["doc_id", "text_key"]
     # all steps below group by the document and more, so this is the only shuffle
     diagonals = votes.repartition(*document).groupBy(*document, "n_words", "template", "label", "exact", "runs", "diagonal").agg(
-        F.count("template").alias("votes"),
+        F.size(F.collect_set("position")).alias("votes"),  # at most as many as the template has runs
+        F.count("*").alias("copies"),
         F.min("position").alias("first_word"),
         (F.max("position") + GRAM).alias("end_word"),
     )
@@ -106,6 +109,7 @@ def license_spans(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
             F.least(F.sum("votes") / F.first("runs"), F.lit(1.0)).alias("coverage"),
             F.min("first_word").alias("first_word"),
             F.max("end_word").alias("end_word"),
+            F.max(F.when(F.col("template").isNull(), F.col("copies"))).alias("copies"),
         )
     )
     fits = F.when(F.col("exact"), F.col("coverage") == 1).otherwise(
@@ -113,14 +117,15 @@ def license_spans(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
     )
     # stretches that don't fit stay as rows without a span, so no document is lost
     span = ("label", "exact", "first_word", "end_word", "coverage")
-    return merged.select(*document, "n_words", *(F.when(F.col("template").isNotNull() & fits, F.col(c)).alias(c) for c in span))
+    return merged.select(*document, "n_words", "copies", *(F.when(F.col("template").isNotNull() & fits, F.col(c)).alias(c) for c in span))
 
 
 def license_labels(docs: DataFrame) -> DataFrame:
-    """One row per document: phrase places, and the labels of phrases and notices."""
+    """One row per input row: phrase places, and the labels of phrases and notices."""
     exact = F.coalesce(F.col("exact"), F.lit(False))
     found = license_spans(docs).groupBy("doc_id", "text_key").agg(
         F.max("n_words").alias("n_words"),
+        F.max("copies").alias("copies"),
         F.count_if(exact).alias("n_base"),
         F.min(F.when(exact, F.col("first_word"))).cast("long").alias("first_word"),
         F.max(F.when(exact, F.col("first_word"))).cast("long").alias("last_word"),
@@ -129,7 +134,8 @@ def license_labels(docs: DataFrame) -> DataFrame:
         F.coalesce(F.max("coverage"), F.lit(0.0)).alias("score"),
     )
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
-    return found.select(
+    every_copy = found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return every_copy.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         joined("base").alias("base_labels"), joined("all").alias("labels"), "score",
     )

@@ -247,15 +247,26 @@ def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates; all columns stay."""
-    groups = near_duplicate_groups(docs, percent)
-    dropped = store(groups.where(~F.col("kept")).select(
-        F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_text")
-    ).distinct(), "dropped")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("dropped_id")) & (
-        F.xxhash64(F.coalesce(F.col("text"), F.lit(""))) == F.col("dropped_text")
+    """``docs`` with one document of each group of near-duplicates; all columns stay.
+
+    Of rows equal in id and text, one stays. Texts without words are linked with
+    nothing and all stay.
+    """
+    groups = near_duplicate_groups(docs, percent).where("n_shingles > 0")
+    others = store(
+        groups.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"))
+        .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+        .where("not kept or rows > 1"),
+        "dropped",
+    )
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of_doc")) & (
+        F.xxhash64(F.coalesce(F.col("text"), F.lit(""))) == F.col("of_text")
     )
-    return docs.join(dropped, same, "left_anti")
+    single = docs.join(others, same, "left_anti")
+    repeated = others.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_groups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
