@@ -55,5 +55,13 @@ def test_frequent_passages_in_small_steps(spark, many, sort):
             setattr(repeated_text, name, step)
 
 
+def test_texts_without_ids_whose_hashes_agree_in_half_their_bits(spark):
+    passage, after, before = prose(31, 40), prose(32, 25), prose(33, 60)
+    texts = [(1, passage), (None, f"{passage} 115604 {after}"), (None, f"{before} 4234 {passage}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert docs.where("doc_id is null").selectExpr("shiftright(xxhash64(text), 32)").distinct().count() == 1
+    assert found(docs) == expected(texts)
+
+
 def test_empty_table(no_documents):
     assert remove_repeats(no_documents).collect() == []

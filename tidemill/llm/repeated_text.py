@@ -92,16 +92,17 @@ def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if found:
             rows = batch.iloc[np.repeat(np.arange(len(batch)), [one.shape[1] for one in found])]
             anchor, first, n = np.concatenate(found, axis=1)
-            yield rows.assign(anchor=anchor, first=first, n=n)
+            yield rows.assign(anchor=anchor, run=first * LENGTH + n)  # one number, as an anchor has fewer than LENGTH strings
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of each shared anchor's strings; strings of very frequent anchors one by one, under their own hash."""
     for batch in batches:
         rows, of_document = [], []
-        for number, text, anchor, first, n, places in batch[["text", "anchor", "first", "n", "places"]].itertuples():
+        for number, text, anchor, run, places in batch[["text", "anchor", "run", "places"]].itertuples():
             data = text.encode()
             before = len(rows)
+            first, n = np.divmod(run, LENGTH)
             for bucket, start, count, many in zip(anchor.tolist(), first.tolist(), n.tolist(), (places > MANY).tolist()):
                 if many:
                     strings = [data[i : i + LENGTH] for i in range(start, start + count)]
@@ -110,7 +111,7 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 else:
                     rows.append((bucket, start, data[start : start + count + LENGTH - 1]))
             of_document.append(len(rows) - before)
-        documents = batch[["place", "mark"]].iloc[np.repeat(np.arange(len(batch)), of_document)].reset_index(drop=True)
+        documents = batch[["place", "text_key"]].iloc[np.repeat(np.arange(len(batch)), of_document)].reset_index(drop=True)
         yield documents.join(pd.DataFrame(rows, columns=["bucket", "first", "bytes"]))
 
 
@@ -149,7 +150,7 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = np.append(begins[1:], len(at)) - 1
         rows_hit = row_of[at[begins]] if len(at) else begins
         return pd.DataFrame({
-            "place": rows["place"].to_numpy()[rows_hit], "mark": rows["mark"].to_numpy()[rows_hit],
+            "place": rows["place"].to_numpy()[rows_hit], "text_key": rows["text_key"].to_numpy()[rows_hit],
             "start": first[at[begins]] if len(at) else begins, "end": first[at[ends]] + LENGTH if len(at) else begins,
         })
 
@@ -201,31 +202,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     texts = docs.select(place.alias("place"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    # tells texts with one id apart; four bytes, as every anchor carries it
-    texts = texts.withColumn("mark", F.shiftright("text_key", 32).cast("int"))
-    document = ["place", "mark"]
+    document = ["place", "text_key"]
 
     # later copies of whole texts
-    lengths = store(texts.select(*document, "text_key", F.octet_length("text").alias("n_bytes")).where(F.col("n_bytes") >= LENGTH), "text-lengths")
+    lengths = store(texts.select(*document, F.octet_length("text").alias("n_bytes")).where(F.col("n_bytes") >= LENGTH), "text-lengths")
     copied = lengths.groupBy("text_key", "n_bytes").agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
     copied = copied.where("first_place < last_place")
     copies = store(lengths.join(copied, ["text_key", "n_bytes"]).where("place > first_place").select(*document, "n_bytes").distinct(), "text-copies")
 
     # anchors that occur more than once
     first_copies = texts.where(F.octet_length("text") >= LENGTH).join(copies, document, "left_anti")
-    found = first_copies.select(*document, "text").mapInPandas(_places, "place long, mark int, anchor long, first int, n int")
+    found = first_copies.mapInPandas(_places, "place long, text_key long, anchor long, run long")
     shared = found.withColumn("places", F.count("*").over(Window.partitionBy("anchor"))).where("places > 1")
     per_document = store(
-        shared.groupBy(*document).agg(F.collect_list(F.struct("anchor", "first", "n", "places")).alias("anchors")), "shared-anchors"
+        shared.groupBy(*document).agg(F.collect_list(F.struct("anchor", "run", "places")).alias("anchors")), "shared-anchors"
     )
 
     # the strings around them in suffix order
-    fields = [F.col(f"anchors.{field}").alias(field) for field in ("anchor", "first", "n", "places")]
+    fields = [F.col(f"anchors.{field}").alias(field) for field in ("anchor", "run", "places")]
     around = texts.join(per_document, document).dropDuplicates(document).select(*document, "text", *fields).mapInPandas(
-        _surroundings, "place long, mark int, bucket long, first int, bytes binary"
+        _surroundings, "place long, text_key long, bucket long, first int, bytes binary"
     )
-    in_order = around.repartition("bucket").sortWithinPartitions("bucket", "place", "mark", "first")
-    repeats = in_order.mapInPandas(_repeats, "place long, mark int, start int, end int")
+    in_order = around.repartition("bucket").sortWithinPartitions("bucket", "place", "text_key", "first")
+    repeats = in_order.mapInPandas(_repeats, "place long, text_key long, start int, end int")
 
     whole = copies.select(*document, F.lit(0).alias("start"), F.col("n_bytes").alias("end"))
     removed = store(
