@@ -36,6 +36,15 @@ def test_ties_copies_and_unusable_vectors(spark, monkeypatch):
     assert sorted(map(tuple, top_k(table, "vec_id % 100 = 0").collect())) == expected(rows)
 
 
+def test_repeated_query_rows(spark):
+    rng = random.Random(6)
+    rows = [(i, [rng.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(6)]) for i in range(1, 60)]
+    one, other = (100, [0.5, 1.0, 0.25, -0.5, 0.0, 1.0]), (100, [-1.0, 0.25, 0.5, 1.0, 0.5, 0.0])
+    found = lambda queries: sorted(map(tuple, top_k(spark.createDataFrame(rows + queries, "vec_id long, embedding array<float>"), "vec_id % 100 = 0").collect()))
+    assert found([one] * 3) == expected([*rows, one])
+    assert found([one, other]) == sorted(expected([*rows, one]) + expected([*rows, other]))
+
+
 def test_few_and_no_vectors(spark):
     rows = [(0, [1.0]), (1, [0.5])]
     assert [tuple(r) for r in top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 100 = 0").collect()] == [(0, 1, 1, 524288)]

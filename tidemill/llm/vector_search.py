@@ -104,29 +104,34 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 10) -> DataFrame:
     ``is_query`` is a condition on ``vec_id``. Ties go to the smaller id, and a
     query with fewer than k other rows gets all of them. Vectors of different
     lengths are compared as if the shorter ended in zeros. Repeated ids count as
-    the query's own row.
+    the query's own row. A repeated query row gets one list, and each of several
+    vectors under one id its own.
     """
     scaled = store(scaled_vectors(vectors), "scaled-vectors")
     blocks = max(1, -(-scaled.count() // BLOCK_VECTORS))
-    queries = scaled.where(is_query)
+    # repeated rows ask once; different vectors under one id are queries of their own
+    queries = store(scaled.where(is_query).distinct().withColumn("query", F.monotonically_increasing_id()), "queries")
     query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     stored = scaled.select(dealt(blocks).alias("block"), every(query_blocks).alias("query_block"), "vec_id", "components")
-    asked = queries.select(every(blocks).alias("block"), dealt(query_blocks).alias("query_block"), "vec_id", "components")
+    asked = queries.select(every(blocks).alias("block"), dealt(query_blocks).alias("query_block"), "query", "vec_id", "components")
 
     def searched(rows: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(rows) and len(questions):
             width = max(rows["components"].map(len).max(), questions["components"].map(len).max())
             block = Block(rows["vec_id"].to_numpy(), _matrix(rows["components"], width))
-            for query_id, query in zip(questions["vec_id"].tolist(), _matrix(questions["components"], width)):
-                found += [(query_id, vec_id, score) for score, vec_id in block.search(query, query_id, k)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+            asking = zip(questions["query"].tolist(), questions["vec_id"].tolist(), _matrix(questions["components"], width))
+            for number, query_id, query in asking:
+                found += [(number, query_id, vec_id, score) for score, vec_id in block.search(query, query_id, k)]
+        return pd.DataFrame(found, columns=["query", "query_id", "vec_id", "score"]).astype("int64")
 
     keys = ["block", "query_block"]
-    found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(searched, "query_id long, vec_id long, score long")
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(
+        searched, "query long, query_id long, vec_id long, score long"
+    )
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
