@@ -60,6 +60,14 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(r.doc_id for r in kept) == [1, 3, 4, 4]
 
 
+def test_one_stays_where_ids_are_missing_or_repeated(spark):
+    nameless, repeated, mixed = prose(14, 150), prose(15, 150), prose(16, 150)
+    rows = [(None, nameless), (None, changed(nameless, 3)), (None, changed(nameless, 148)), (None, prose(17, 150))]
+    rows += [(5, repeated), (5, changed(repeated, 3)), (5, repeated.upper()), (6, repeated), (None, mixed), (7, changed(mixed, 3))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 5, 7]
+
+
 def test_large_bucket_of_half_similar_texts(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)
     base = prose(21, 160)

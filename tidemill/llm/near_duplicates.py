@@ -127,6 +127,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     a group of such rows alone has a null ``component_id`` and is kept. Rows
     equal in id and text count as one document.
     """
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())
+    return _grouped(docs, percent).select("doc_id", "text_key", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id, first`` for every row.
+
+    ``first`` holds the ``doc_id`` and ``text_key`` of one document of the
+    component, also where ids are missing or repeated; it is null without words.
+    """
     text_key = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key.alias("text_key"), "text")
     signatures = store(texts.mapInPandas(
@@ -169,17 +179,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         components = connected_components(links.union(more))
 
     named = (
-        nodes.select("set_key", "first.doc_id")
+        nodes.select("set_key", "first")
         .join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
         .withColumn("component", F.coalesce("component", "set_key"))
     )
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_set = named.join(smallest, "component").select("set_key", "component_id")
-    grouped = signatures.drop("bands").join(of_set, "set_key", "left").withColumn(
-        "component_id", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
+    smallest = named.groupBy("component").agg(F.min("first").alias("first"))
+    of_set = named.drop("first").join(smallest, "component").select("set_key", "first")
+    component_id = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return signatures.join(of_set, "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", component_id.alias("component_id"), "first"
     )
-    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())
-    return grouped.select("doc_id", "text_key", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -249,10 +258,12 @@ def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates; all columns stay.
 
-    Of rows equal in id and text, one stays. Texts without words are linked with
-    nothing and all stay.
+    The one with the smallest id stays, also of rows equal in id and text, and
+    any one where no row has an id. Texts without words are linked with nothing
+    and all stay.
     """
-    groups = near_duplicate_groups(docs, percent).where("n_shingles > 0")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    groups = _grouped(docs, percent).where("n_shingles > 0").withColumn("kept", stays)
     others = store(
         groups.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"))
         .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
