@@ -34,7 +34,13 @@ KINDS = ("assign", "access", "hex", "novel")
 SENSITIVE_WORDS = ("passw", "pwd", "secret", "token", "key", "credential", "bearer", "auth")
 SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.ASCII | re.IGNORECASE)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Characters after a sensitive word in which candidates stand, and context characters on either side of one.
+#: Where the words of a name like ``maxRetryCount`` or ``MAX_RETRY_COUNT`` meet.
+WORD_EDGE = re.compile(r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|[_=+/-]+")
+#: What stands between adjoining candidates: no letters or digits but those of written-out line breaks and tabs.
+BETWEEN = re.compile(r"(?:\\[rnt]|[\W_])*+")
+#: The body of a private key in PEM form, which is secret whatever its lines look like.
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----\s*+((?:[^-]|-(?!----))*+)-----END")
+#: Characters between a sensitive word and a candidate on either side, and context characters around candidates.
 REACH = 80
 CONTEXT = 512
 #: Additional compressed bytes from which a candidate is reported: per character, just below
@@ -80,6 +86,14 @@ def added_bytes(candidate: str, context: str) -> int:
     return size(context + " " + candidate) - size(context)
 
 
+def _is_novel(candidate: str, context: str) -> bool:
+    """Whether the context leaves a candidate unexplained; one without digits also when read as words in lower case."""
+    least = MIN_NOVELTY * len(candidate) + MIN_ADDED
+    if added_bytes(candidate, context) < least:
+        return False
+    return bool(re.search("[0-9]", candidate)) or added_bytes(WORD_EDGE.sub(" ", candidate).lower(), context.lower()) >= least
+
+
 def find_secrets(text: str | None) -> list[Span]:
     """All finds in a text by start and kind; none in a null or empty one."""
     if not text:
@@ -93,24 +107,45 @@ def find_secrets(text: str | None) -> list[Span]:
     return sorted(spans)
 
 
+def _sensitive_runs(text: str) -> Iterator[list[re.Match]]:
+    """Runs of adjoining candidates, such as the lines of a key, with a sensitive word near or in one of them."""
+    words = SENSITIVE.finditer(text)
+    word, last_end = next(words, None), -REACH - 1
+    run: list[re.Match] = []
+    near = False
+    for m in CANDIDATE.finditer(text):
+        if run and not BETWEEN.fullmatch(text, run[-1].end(), m.start()):
+            if near:
+                yield run
+            run, near = [], False
+        while word and word.start() <= m.end() + REACH:
+            word, last_end = next(words, None), word.end()
+        near = near or last_end >= m.start() - REACH
+        run.append(m)
+    if near:
+        yield run
+
+
 def _novel_strings(text: str, known: list[Span]) -> list[Span]:
-    """Incompressible strings in sensitive context outside the spans already known."""
-    found: list[Span] = []
-    looked_until, at = 0, 0
-    for word in SENSITIVE.finditer(text):
-        nearby = word.end() + REACH + CONTEXT
-        while (m := CANDIDATE.search(text, max(word.end(), looked_until), nearby)) and m.start() <= word.end() + REACH:
-            m = CANDIDATE.match(text, m.start())  # a long candidate goes on beyond what was searched
-            looked_until = m.end()
-            while at < len(known) and known[at].end <= m.start():
-                at += 1
-            if at < len(known) and known[at].start < m.end():
-                continue
-            if not re.search("[0-9]", m[0]) or not re.search("[A-Za-z]", m[0]):
+    """Private keys, and incompressible strings in sensitive context, outside the spans already known."""
+    found = [Span(m.start(1), 3, m.end(1)) for m in KEY_BLOCK.finditer(text) if CANDIDATE.search(m[1])]
+    known = sorted(known + found)
+    at, known_until = 0, 0
+    for run in _sensitive_runs(text):
+        # lines of one key don't explain each other
+        around = text[max(0, run[0].start() - CONTEXT) : run[0].start()] + "\n" + text[run[-1].end() : run[-1].end() + CONTEXT]
+        for m in run:
+            while at < len(known) and known[at].start < m.end():
+                known_until, at = max(known_until, known[at].end), at + 1
+            if known_until > m.start() or not re.search("[A-Za-z]", m[0]):
                 continue
-            around = text[max(0, m.start() - CONTEXT) : m.start()] + "\n" + text[m.end() : m.end() + CONTEXT]
-            if added_bytes(m[0], around) >= MIN_NOVELTY * len(m[0]) + MIN_ADDED:
-                found.append(Span(m.start(), 3, m.end()))
+            # where the string contains a sensitive word, what follows may be the secret
+            inside = SENSITIVE.search(m[0])
+            for start in (0, inside.end()) if inside else (0,):
+                part = m[0][start:]
+                if CANDIDATE.fullmatch(part) and _is_novel(part, around):
+                    found.append(Span(m.start() + start, 3, m.end()))
+                    break
     return found
 
 
