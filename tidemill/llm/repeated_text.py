@@ -1,12 +1,11 @@
 """Remove passages that repeat earlier text, keeping the first copy.
 
 A byte goes when a string of ``LENGTH`` bytes around it also starts earlier: in
-a document with a smaller id, or before in the same one. Whether one does is
-read from the longest previous factor of each position. In suffix order, the
-earlier position that shares the longest string with a position is its previous
-or next smaller neighbour.
+a document with a smaller id, or before in the same one. Strings of that length
+are sorted by content, and equal ones in text order, so each later copy stands
+beside an earlier one.
 
-Suffixes are brought together by anchors. Of all runs of ``ANCHOR`` bytes in a
+Strings are brought together by anchors. Of all runs of ``ANCHOR`` bytes in a
 string of ``LENGTH`` bytes, the one with the smallest hash is the string's
 anchor, so equal strings have equal anchors, and about one position in 35 is an
 anchor. Only anchors that occur twice need their surroundings sorted.
@@ -73,12 +72,7 @@ def anchors(data: bytes) -> np.ndarray:
 
 
 def has_earlier_copy(strings: np.ndarray) -> np.ndarray:
-    """For strings of ``LENGTH`` bytes in text order, whether the longest previous factor covers the string.
-
-    The suffix order is cut at ``LENGTH`` bytes. Suffixes equal so far stand side
-    by side in text order, so the previous smaller position is the left
-    neighbour, and the factor is long enough exactly when both strings agree.
-    """
+    """For strings of ``LENGTH`` bytes in text order, whether each one also occurs before."""
     order = np.argsort(strings, kind="stable")
     ranked = strings[order]
     found = np.zeros(len(strings), dtype=bool)
