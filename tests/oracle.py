@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 TABLES = [
     "order_headers", "order_lines", "inspection_rows", "weather_landing", "city_lookup",
-    "student_inserts", "roster_fetches", "call_records", "orders", "lineitem", "customer", "nation", "region",
+    "student_inserts", "roster_fetches", "call_records", "order_header_changes", "order_line_changes",
+    "orders", "lineitem", "customer", "nation", "region",
 ]
 
 
