@@ -4,7 +4,8 @@ The cells look like ``{'segments': {...}, 'overall': {...}}``. Before parsing,
 the whole words ``nan`` (any letter case) and ``None`` become ``null``, ``True``
 becomes ``1`` and ``False`` becomes ``0``; words that merely contain them, such
 as ``resonance``, are untouched. Single quotes are accepted. A text counts as a
-dict only if nothing follows the dict and no key repeats within it.
+dict only if nothing follows the dict. A comma may follow the last entry, and of
+repeated keys the last one counts, if the session accepts them (see ``payloads``).
 """
 
 from __future__ import annotations
@@ -14,13 +15,19 @@ from pyspark.sql import functions as F
 
 NUMBERS = "map<string,double>"
 
+#: A quoted text, or a comma between the last entry of a dict or list and its end.
+_QUOTED_OR_LAST_COMMA = (
+    r"""('[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![{\[,]\s{0,9}),(?=\s*[}\]])"""
+)
+
 
 def normalize_dict_literal(text: Column) -> Column:
     """Rewrite Python tokens as JSON tokens."""
     out = F.regexp_replace(text, r"(?i)\bnan\b", "null")
     out = F.regexp_replace(out, r"\bNone\b", "null")
     out = F.regexp_replace(out, r"\bTrue\b", "1")
-    return F.regexp_replace(out, r"\bFalse\b", "0")
+    out = F.regexp_replace(out, r"\bFalse\b", "0")
+    return F.regexp_replace(out, _QUOTED_OR_LAST_COMMA, "$1")
 
 
 def parse_dict_cell(text: Column) -> Column:

@@ -9,13 +9,21 @@ absent path is SQL NULL. Type checks read ``schema_of_variant`` of the value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 END = "end of payload"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, as most readers do; the last value counts.
+
+    Spark takes this from the session only, when the text is parsed.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_payload(text: str | Column) -> Column:
     """The JSON text as a variant; NULL for NULL or text that is not one JSON value.
 

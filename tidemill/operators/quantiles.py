@@ -9,8 +9,9 @@ statistics, which are interpolated linearly like ``percentile``. Only the
 band (about ``4 / accuracy`` of a group's rows, fewer after grouping equal
 values) is ever ordered.
 
-If a band misses its target rank, the pass is repeated with bands ten times as
-wide, up to bands that hold every value.
+A band's width follows from the size of its group, so one pass is the rule. If a
+band still misses its target rank, the pass is repeated with wider ones, up to
+bands that hold every value.
 """
 
 from __future__ import annotations
@@ -27,25 +28,34 @@ from tidemill.workspace import store
 DEFAULT_ACCURACY = 10_000
 
 
-def _banded(vals: DataFrame, by: list[str], probs: list[float], accuracy: int, margin: float) -> DataFrame:
-    """Per group and probability the quantile, with a ``covered`` flag."""
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - margin), min(1.0, p + margin)]
+def _banded(vals: DataFrame, by: list[str], probs: list[float], accuracy: int, widen: int) -> DataFrame:
+    """Per group and probability the quantile, with a ``covered`` flag.
+
+    One sketch gives bands of several widths. A group takes the narrowest that
+    spans a rank on either side of the target and the sketch's own error, so a
+    small group gets a wide band and needs no second pass.
+    """
+    margins = [2.0 / accuracy]
+    while margins[-1] < 1:
+        margins.append(10 * margins[-1])
+    edges = [min(1.0, max(0.0, p + side * margin)) for p in probs for margin in margins for side in (-1, 1)]
     sketch = vals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("__n"), F.percentile_approx("__v", edges, accuracy).alias("__e")
     )
+    needed = widen * (1.0 / accuracy + 2.0 / F.col("__n"))
     targets = []
     for i, p in enumerate(probs):
         r = F.lit(p) * (F.col("__n") - 1)
+        lo, hi = F.lit(float("-inf")), F.lit(float("nan"))  # NaN sorts last
+        for j, margin in reversed(list(enumerate(margins))):
+            at = 2 * (i * len(margins) + j)
+            fits = F.lit(margin) >= needed
+            lo = F.when(fits, F.lit(float("-inf")) if p <= margin else F.col("__e")[at]).otherwise(lo)
+            hi = F.when(fits, F.lit(float("nan")) if p >= 1 - margin else F.col("__e")[at + 1]).otherwise(hi)
         targets.append(
             F.struct(
-                F.lit(i).alias("i"),
-                (F.lit(float("-inf")) if p <= margin else F.col("__e")[2 * i]).alias("lo"),
-                (F.lit(float("nan")) if p >= 1 - margin else F.col("__e")[2 * i + 1]).alias("hi"),  # NaN sorts last
-                r.alias("r"),
-                F.floor(r).alias("k_lo"),
-                F.ceil(r).alias("k_hi"),
+                F.lit(i).alias("i"), lo.alias("lo"), hi.alias("hi"),
+                r.alias("r"), F.floor(r).alias("k_lo"), F.ceil(r).alias("k_hi"),
             )
         )
     bands = sketch.select(*by, F.inline(F.array(*targets)))
@@ -83,11 +93,11 @@ def exact_quantiles(
     by = list(by)
     probs = [float(p) for p in probs]
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
-    margin = 2.0 / accuracy
-    found = store(_banded(vals, by, probs, accuracy, margin), "quantiles")
-    while margin < 1 and not found.where("not covered").isEmpty():
-        margin *= 10
-        found = store(_banded(vals, by, probs, accuracy, margin), "quantiles")
+    widen = 1
+    found = store(_banded(vals, by, probs, accuracy, widen), "quantiles")
+    while widen < accuracy and not found.where("not covered").isEmpty():
+        widen *= 10
+        found = store(_banded(vals, by, probs, accuracy, widen), "quantiles")
     return found.groupBy(*by).agg(
         *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))]
     )

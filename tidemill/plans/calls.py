@@ -12,6 +12,7 @@ models get one vector per call.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemill.functions.payloads import accept_repeated_keys
 from tidemill.functions.literals import (
     NUMBERS, dict_of, map_key_count, number_dicts_at, numbers_at, parse_dict_cell,
 )
@@ -54,6 +56,7 @@ SPARSE_LIMIT = 0.95
 
 def parse_dicts(calls: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep...`` and per cell column ``dict_<column>``, a variant that is NULL unless the text is a dict."""
+    accept_repeated_keys(calls.sparkSession)
     parsed = spread(calls).select(*keep, *[parse_dict_cell(F.col(c)).alias(f"dict_{c}") for c in CELL_COLUMNS])
     return parsed.select(*keep, *[dict_of(F.col(f"dict_{c}")).alias(f"dict_{c}") for c in CELL_COLUMNS])
 
@@ -101,18 +104,19 @@ class CallFeatures:
         return cells.join(self.names, "cell").select(*keep, "feature", value.alias("value"))
 
 
-def _features(calls: DataFrame, segment_columns: Sequence[str]) -> CallFeatures:
+def call_cells(calls: DataFrame, keep: Sequence[str], segment_columns: Sequence[str] = ()) -> DataFrame:
+    """``keep...`` and ``cells``, a map from cell column to its numbers, stored."""
     no_segments = F.lit(None).cast(f"map<string,{NUMBERS}>")
     cells = []
     for c in CELL_COLUMNS:
         found = F.col(f"dict_{c}")
         segments = number_dicts_at(found, "segments") if c in segment_columns else no_segments
         cells += [F.lit(c), F.struct(numbers_at(found, "overall").alias("overall"), segments.alias("segments"))]
-    parsed = store(
-        parse_dicts(calls, ["call_id", "label"]).select("call_id", "label", F.create_map(*cells).alias("cells")),
-        "call-cells",
-    )
+    return store(parse_dicts(calls, keep).select(*keep, F.create_map(*cells).alias("cells")), "call-cells")
+
 
+def _features(calls: DataFrame, segment_columns: Sequence[str]) -> CallFeatures:
+    parsed = call_cells(calls, ["call_id", "label"], segment_columns)
     numbers = parsed.select(F.explode("cells").alias("cell", "numbers"))
     overall = numbers.select("cell", F.lit(None).cast("string").alias("segment"), F.explode(F.map_keys("numbers.overall")).alias("key"))
     segments = numbers.select("cell", F.explode("numbers.segments").alias("segment", "found"))
@@ -210,28 +214,39 @@ class PreparedCalls:
     def vector(self, features: Sequence[str]) -> Column:
         """The standardized ``features`` of a row of ``table``, in name order."""
         wanted = set(features)
-        states = F.array(*[
-            F.struct(
-                F.lit(s.place.cell).alias("cell"), F.lit(s.place.segment).cast("string").alias("segment"),
-                F.lit(s.place.key).alias("key"),
-                *[F.lit(s[name]).cast("double").alias(name) for name in ("median", "mean", "sd_used")],
-            )
-            for s in self.states if s.feature in wanted
-        ])
+        return standardized_vector([s for s in self.states if s.feature in wanted])
+
+
+def raw_value(state: Row | Column) -> Column:
+    """A call's value of the feature that ``state`` describes, before preparation."""
+    return _value(F.try_element_at(F.col("cells"), state["cell"]), state)
+
+
+def state_array(states: Sequence[Row]) -> Column:
+    """Place and fitted preparation of features, one element each."""
+    return F.array(*[
+        F.struct(
+            F.lit(s.place.cell).alias("cell"), F.lit(s.place.segment).cast("string").alias("segment"),
+            F.lit(s.place.key).alias("key"),
+            *[F.lit(s[name]).cast("double").alias(name) for name in ("median", "mean", "sd_used")],
+        )
+        for s in states
+    ])
 
-        def number(state: Column) -> Column:
-            value = _value(F.try_element_at(F.col("cells"), state["cell"]), state)
-            return scaled(value, state["median"], state["mean"], state["sd_used"])
 
-        return array_to_vector(F.transform(states, number))
+def standardized_vector(states: Sequence[Row]) -> Column:
+    """A call's prepared features, from its ``cells``."""
+    number = lambda state: scaled(raw_value(state), state["median"], state["mean"], state["sd_used"])
+    return array_to_vector(F.transform(state_array(states), number))
 
 
-def prepare(features: CallFeatures) -> PreparedCalls:
+def prepare(features: CallFeatures, split: DataFrame | None = None) -> PreparedCalls:
     """Split, prune on train, and fit medians, means and sds on train.
 
+    ``split`` holds ``call_id, split, fold`` where the split is given.
     The split calls are stored: pruning, fitting and every model read them again.
     """
-    split = split_calls(features.calls).select("call_id", "split", "fold")
+    split = split_calls(features.calls).select("call_id", "split", "fold") if split is None else split
     table = store(features.calls.join(split, "call_id"), "split-calls")
     train = features.values(table.where(F.col("split") == "train"))
     pruning = store(prune_features(train, SPARSE_LIMIT), "pruning")
@@ -785,7 +800,9 @@ def call_feature_importances_query(spark: SparkSession, tables_dir: str) -> Data
 def call_top15_forest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = prepare(overall_features(_calls(spark, tables_dir)))
     model, _ = train_and_score(p, p.kept, BASELINE_FOREST)
-    return retrain_top_features(p, model)[0]
+    scores, removed = retrain_top_features(p, model)
+    logging.getLogger(__name__).warning("the refit leaves out %.1f %% of the kept features", 100 * removed)
+    return scores
 
 
 def call_segment_forest_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.payloads import json_kind, nested_get, parse_payload
+from tidemill.functions.payloads import accept_repeated_keys, json_kind, nested_get, parse_payload
 from tidemill.sources.tables import read_source
 
 # The fallback roster used when a fetch fails: twelve people, as (craft, name).
@@ -54,6 +54,7 @@ def payload_or_default(
     ``people`` is an array of ``(craft, name)``; an element that is not an
     object gives NULL values.
     """
+    accept_repeated_keys(fetches.sparkSession)
     doc = parse_payload("body")
     usable = (
         F.col("http_status").between(200, 299)

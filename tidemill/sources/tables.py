@@ -36,7 +36,11 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace the content of the table at ``path`` with ``df``."""
+    """Replace the content of the table at ``path`` with ``df``.
+
+    The old files go first, so a write that breaks off leaves no table. Where
+    readers can't wait for a rerun, use ``versions.replace_table``.
+    """
     df.write.mode("overwrite").parquet(path)
 
 
@@ -60,8 +64,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     For CPU-heavy row work (parsing JSON or dict text) on an input that was
     scanned as a few large splits. An input that already has enough
-    partitions is returned unchanged, so large scans are never reshuffled.
+    partitions is returned unchanged, so large scans are never reshuffled, and
+    so is a stream, whose batches are dealt out as they come.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

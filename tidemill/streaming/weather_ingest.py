@@ -9,6 +9,10 @@ earlier attempt of that batch. A batch replayed after a crash or restart
 therefore overwrites its own output instead of adding to it, which makes the
 history exactly-once. Late rows are accepted whatever their observation time;
 there is no watermark because nothing is aggregated over event time.
+
+A second stream keeps the current conditions: the latest observation of each
+city stays in the stream's state, which therefore grows with the cities and not
+with the responses, and every micro-batch replaces the table with it.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from tidemill.plans.weather import HISTORY_SCHEMA, flatten_observations, keep_rows, validate_payloads
+from tidemill.plans.weather import HISTORY_SCHEMA, flatten_observations, keep_rows, latest_conditions, validate_payloads
+from tidemill.sources.versions import VersionedTables, replace_table
 
 LANDING_SCHEMA = StructType(
     [
@@ -95,6 +100,30 @@ def ingest_available(
         raise RuntimeError(f"weather ingest failed: {query.exception()}")
 
 
+def update_conditions(
+    spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Take in every landed file not yet seen, and return the current conditions of all cities.
+
+    The order in which responses land plays no part, nor do stops in between. A
+    batch that is repeated after a stop replaces the table with the same rows.
+    """
+    reader = spark.readStream.schema(LANDING_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    conditions = latest_conditions(reader.parquet(landing_dir))
+    query = (
+        conditions.writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, _: replace_table(batch, table_path) and None)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    table = VersionedTables(spark, table_path)
+    return table.read("table") if table.version else spark.createDataFrame([], conditions.schema)
+
+
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The ingested history: one row per valid landed response."""
     with_batch = StructType(HISTORY_SCHEMA.fields + [StructField("batch_id", LongType())])
