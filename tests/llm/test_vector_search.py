@@ -45,6 +45,13 @@ def test_repeated_query_rows(spark):
     assert found([one, other]) == sorted(expected([*rows, one]) + expected([*rows, other]))
 
 
+def test_large_finite_components_count(spark):
+    rows = [(0, [1e3, 2.0, 1.0]), (1, [3e6, -1.0, 0.0]), (2, [1e5, 1e7, 1e7]), (3, [-3e6, 0.5, 1.0]), (100, [1e2, 1e6, 1.0])]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 100 = 0")
+    in_long = lambda n: max(-(2**63 - 1), min(2**63 - 1, n))
+    assert sorted(map(tuple, found.collect())) == [(*row[:3], in_long(row[3])) for row in expected(rows)]
+
+
 def test_few_and_no_vectors(spark):
     rows = [(0, [1.0]), (1, [0.5])]
     assert [tuple(r) for r in top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 100 = 0").collect()] == [(0, 1, 1, 524288)]

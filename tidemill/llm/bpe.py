@@ -29,9 +29,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Where cutting a text at its spaces would change its words.
 UNEVEN_SPACES = re.compile(r" \s| $")
-#: Words that one worker remembers, and characters of text that it encodes together.
-MAX_REMEMBERED = 750_000
+#: Words, and parts of texts, that one worker remembers in each of two generations, and pairs of tokens.
+MAX_REMEMBERED = 150_000
+MAX_PAIRS = 500_000
+#: Characters of text whose words share a trie, and documents handled at once.
 TEXT_RUN = 2_000_000
+DOCUMENT_RUN = 1000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -41,6 +44,24 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Memory:
+    """Results by key, in two generations: once the younger one is full, what hasn't been used since it began is forgotten."""
+
+    def __init__(self):
+        self.young: dict = {}
+        self.old: dict = {}
+
+    def get(self, key):
+        found = self.young.get(key)
+        if found is None and (found := self.old.get(key)) is not None:
+            self.young[key] = found
+        return found
+
+    def age(self) -> None:
+        if len(self.young) > MAX_REMEMBERED:
+            self.young, self.old = {}, self.young
+
+
 class Tokenizer:
     """A byte-level BPE vocabulary read from the JSON text of a tokenizer file."""
 
@@ -59,8 +80,8 @@ class Tokenizer:
             self.merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.follows: dict[int, bool] = {}
-        self.encoded: dict[str, str] = {}
-        self.encoded_after_space: dict[str, str] = {}
+        self.after_space = Memory()
+        self.words = Memory()
         self.bytes_of_decimal = {str(number): token for number, token in self.token_bytes.items()}
 
     def merge(self, data: bytes) -> list[int]:
@@ -136,20 +157,23 @@ class Tokenizer:
         yield from self._encode_run(run)
 
     def _encode_run(self, run: list[tuple[list[str], list[str]]]) -> Iterator[str]:
-        for memory in (self.encoded, self.encoded_after_space, self.follows):
-            if len(memory) > MAX_REMEMBERED:
-                memory.clear()
-        new_parts = {part for _, parts in run for part in set(parts).difference(self.encoded_after_space)}
-        words_of = {part: WORDS.findall(" " + part) for part in new_parts}
-        new = set().union(*(words for words, _ in run), *words_of.values()).difference(self.encoded)
-        for word in new.intersection(self.special):
-            self.encoded[word] = str(self.special[word])
-        for word, tokens in self.encode_words(word.encode() for word in new.difference(self.special)):
-            self.encoded[word.decode()] = ",".join(map(str, tokens))
+        """Encode texts that are split into words and parts after a space."""
+        self.words.age()
+        self.after_space.age()
+        if len(self.follows) > MAX_PAIRS:
+            self.follows.clear()
+        parts = {part: self.after_space.get(part) for part in set().union(*(parts for _, parts in run))}
+        words_of = {part: WORDS.findall(" " + part) for part, known in parts.items() if known is None}
+        new = set().union(*(words for words, _ in run), *words_of.values())
+        encoded = {word: self.words.get(word) for word in new.difference(self.special)}
+        for word, tokens in self.encode_words(word.encode() for word, known in encoded.items() if known is None):
+            word = word.decode()
+            encoded[word] = self.words.young[word] = ",".join(map(str, tokens))
+        encoded |= {word: str(self.special[word]) for word in new.intersection(self.special)}
         for part, words in words_of.items():
-            self.encoded_after_space[part] = ",".join(map(self.encoded.__getitem__, words))
-        for words, parts in run:
-            yield ",".join([*map(self.encoded.__getitem__, words), *map(self.encoded_after_space.__getitem__, parts)])
+            parts[part] = self.after_space.young[part] = ",".join(map(encoded.__getitem__, words))
+        for words, after_space in run:
+            yield ",".join([*map(encoded.__getitem__, words), *map(parts.__getitem__, after_space)])
 
     def decode(self, ids: str) -> str:
         """The text of decimal ids joined by commas; bytes that are no UTF-8 become replacement characters."""
@@ -170,12 +194,19 @@ def ship_tokenizer(spark: SparkSession, path: str | None = None) -> str:
     return os.path.basename(path)
 
 
+def _short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in runs short enough that their ids take little memory."""
+    for batch in batches:
+        for first in range(0, len(batch), DOCUMENT_RUN):
+            yield batch.iloc[first : first + DOCUMENT_RUN].reset_index(drop=True)
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids``: the token ids of every whole text, none for a null or empty one."""
     name = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _short(batches):
             encoded_texts = shipped_tokenizer(name).encode_batch(batch.pop("text"))
             batch["ids"] = [np.fromstring(ids, dtype=np.int32, sep=",") for ids in encoded_texts]
             batch["n_tokens"] = batch["ids"].map(len)
@@ -203,7 +234,7 @@ def encoding_digests(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
 
     def digested(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _short(batches):
             tokenizer = shipped_tokenizer(name)
             digests = []
             for ids in tokenizer.encode_batch(batch.pop("text")):
