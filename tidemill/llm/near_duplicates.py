@@ -6,8 +6,9 @@ value there, and a coordinate keeps its smallest value, earlier rounds first.
 The second half of the rounds serves one coordinate each, so that all are
 filled whatever the size of the set. Two sets agree in a coordinate with a
 probability equal to their similarity, as closely concentrated as with
-independent hashes. Bands of coordinates propose candidates, and every link is
-confirmed on the full sets.
+independent hashes. Bands of coordinates propose candidates. Those whose short
+sketches, one byte of each coordinate, differ too much are passed over, and every
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -101,17 +102,33 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch
 
 
+def least_equal(percent: int) -> int:
+    """How many bytes of two short sketches are equal at least if the sets are similar enough.
+
+    It lies 5.5 standard deviations below the mean at the threshold itself: there
+    one pair in about ten million falls short, and fewer the more similar they are.
+    """
+    equal = percent / 100 + (1 - percent / 100) / 256
+    return int(COORDINATES * equal - 5.5 * (COORDINATES * equal * (1 - equal)) ** 0.5)
+
+
 def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        batch["shingles"] = [shingle_set(text).view(np.int64) for text in batch.pop("text")]
+        sets = [shingle_set(text) for text in batch.pop("text")]
+        sketches = [sketch(shingles) for shingles in sets]
+        batch["short"] = [coordinates.astype(np.uint8).view(np.int8) for coordinates in sketches]
+        batch["bands"] = [band_keys(coordinates) for coordinates in sketches]
+        batch["shingles"] = [shingles.view(np.int64) for shingles in sets]
         yield batch
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    both = pairs
-    for side in ("a", "b"):
-        both = both.join(sets.select(F.col("set_key").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    """The pairs ``a, b`` whose full sets are similar enough; sets are fetched for likely pairs only."""
+    beside = lambda rows, side, column: rows.join(sets.select(F.col("set_key").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    shorts = beside(beside(pairs, "a", "short"), "b", "short")
+    equal = F.size(F.filter(F.zip_with("short_a", "short_b", lambda x, y: x == y), lambda same: same))
+    likely = store(shorts.where(equal >= least_equal(percent)).select("a", "b"), "likely-pairs")
+    both = beside(beside(likely, "a", "shingles"), "b", "shingles").withColumnsRenamed({"shingles_a": "set_a", "shingles_b": "set_b"})
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
@@ -165,7 +182,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     )
     found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")))
     sets = store(
-        found.select("set_key", "text").mapInPandas(_shingles, "set_key binary, shingles array<long>").dropDuplicates(["set_key"]),
+        found.select("set_key", "text").mapInPandas(_shingles, "set_key binary, short array<tinyint>, bands array<long>, shingles array<long>").dropDuplicates(["set_key"]),
         "candidate-sets",
     )
 
@@ -196,7 +213,8 @@ def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, pe
 
     Members are compared in blocks of ``BLOCK``, every block of a bucket with every
     other, inside the tasks: only links that join members leave a task, never all
-    pairs.
+    pairs. Short sketches come first; full sets follow for the members that they
+    leave in question, and a pair that meets in several bands counts in the first.
     """
     in_band = Window.partitionBy("band")
     apart = (
@@ -213,14 +231,40 @@ def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, pe
         "band", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "set_key", "component"
     )
 
+    def likely(members: pd.DataFrame) -> pd.DataFrame:
+        """The members that may be linked with one of another component, and meet it in no earlier band."""
+        similar = likely_similar(np.stack(members.pop("short")), percent)
+        similar &= _apart(members)
+        keys = np.stack(members.pop("bands"))
+        for earlier in keys[:, : int(np.argmax(keys[0] == members["band"].iloc[0]))].T:
+            similar &= earlier[:, None] != earlier[None, :]
+        return members[similar.any(axis=1)]
+
     def linked(members: pd.DataFrame) -> pd.DataFrame:
         similar = similar_sets(members["shingles"].to_list(), percent)
-        group = pd.factorize(members["component"])[0]
-        similar &= group[:, None] != group[None, :]
+        similar &= _apart(members)
         keys = members["set_key"].to_numpy()
         return pd.DataFrame([(keys[i], keys[j]) for i, j in spanning_links(similar)], columns=["a", "b"])
 
-    return blocks.join(sets, "set_key").groupBy("band", "one", "two").applyInPandas(linked, "a binary, b binary").distinct()
+    of_block = ["band", "one", "two"]
+    shorts = blocks.join(sets.select("set_key", "short", "bands"), "set_key")
+    hopeful = store(shorts.groupBy(*of_block).applyInPandas(likely, blocks.select(*of_block, "set_key", "component").schema), "likely-members")
+    full = hopeful.join(sets.select("set_key", "shingles"), "set_key")
+    return full.groupBy(*of_block).applyInPandas(linked, "a binary, b binary").distinct()
+
+
+def _apart(members: pd.DataFrame) -> np.ndarray:
+    """Which members are in different components, as a square of booleans."""
+    group = pd.factorize(members["component"])[0]
+    return group[:, None] != group[None, :]
+
+
+def likely_similar(shorts: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the short sketches agree in enough bytes, as a square of booleans."""
+    equal = np.zeros((len(shorts), len(shorts)), dtype=np.uint8)
+    for coordinate in shorts.T:
+        equal += coordinate[:, None] == coordinate[None, :]
+    return equal >= least_equal(percent)
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
