@@ -31,6 +31,8 @@ SHINGLE = 5
 BANDS, BAND_SIZE = 30, 4
 COORDINATES = BANDS * BAND_SIZE
 EMPTY = np.uint64(2**64 - 1)
+#: Size of the filter on texts that are fetched again: 8 MB.
+FILTER_BITS = 1 << 26
 #: Members of a bucket compared in one block, and elements counted at once there.
 BLOCK = 500
 COLUMNS = 4096
@@ -180,7 +182,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
         .select("set_key", F.col("first.doc_id").alias("of_doc"), F.col("first.text_key").alias("of_text")),
         "candidates",
     )
-    found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")))
+    found = _possibly_in(texts, wanted.select("of_doc", "of_text")).join(wanted, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")))
     sets = store(
         found.select("set_key", "text").mapInPandas(_shingles, "set_key binary, short array<tinyint>, bands array<long>, shingles array<long>").dropDuplicates(["set_key"]),
         "candidate-sets",
@@ -208,6 +210,21 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _possibly_in(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id and text may be among ``keys``, so that most others need no shuffle.
+
+    A map of ``FILTER_BITS`` bits, the same size for any input, marks the hashes of the keys.
+    """
+    hashed = lambda doc_id, text_key: F.pmod(F.xxhash64(doc_id, text_key), F.lit(FILTER_BITS))
+    marked = keys.select(hashed("of_doc", "of_text").alias("hash"))
+    maps = marked.groupBy(F.bitmap_bucket_number("hash").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("hash")).alias("bits"))
+    hash_of = hashed("doc_id", "text_key")
+    place = F.bitmap_bit_position(hash_of).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_marked = F.call_function("shiftright", byte, place % 8).bitwiseAND(F.lit(1)) == 1
+    return texts.join(F.broadcast(maps), F.bitmap_bucket_number(hash_of) == F.col("bucket")).where(is_marked).select(texts.columns)
+
+
 def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between a bucket's inner members that are still in different components.
 
