@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import zlib
 
+import zstandard
+
+from tidemill.llm import language
 from tidemill.llm.language import identify_languages, identify_languages_query, learn_languages
 
 
@@ -28,6 +31,33 @@ def test_repeated_ids_give_one_piece(spark):
     assert learned == {"fr": b"0 chat le", "en": b"cat the", "de": b"der hund"}
 
 
+def test_whole_training_texts_count(spark):
+    rows = [(i, "filler " * 1000 + f"late{i} ending", "en") for i in range(5)]
+    learned = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    held_out = {i for i in range(5) if zlib.crc32(str(i).encode()) % 4 == 2}
+    late = " ".join(f"late{i}" for i in range(5) if i not in held_out)
+    assert learned == {"en": f"{late} ending filler".encode()}
+
+
+def test_smallest_compressed_size_wins(odd_documents, odd_texts):
+    """Each text's language and score against sizes computed with the plain compressor."""
+    dictionaries = {"aa": b"one two three line a b " * 3, "bb": b"under the mit license apache version " * 3}
+    rows = identify_languages(odd_documents.where("doc_id is not null"), dictionaries, ["doc_id"]).collect()
+    texts = {r[0]: r[1] for r in odd_texts}
+    for row in rows:
+        data = (texts[row.doc_id] or "").lower().encode()
+        if not any(c.isalpha() for c in texts[row.doc_id] or ""):
+            continue
+        sizes = {}
+        for lang, content in dictionaries.items():
+            raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            plain = zstandard.ZstdCompressor(dict_data=raw, compression_params=language.SETTINGS)
+            parts = range(0, len(data), language.PIECE)
+            sizes[lang] = sum(len(plain.compress(data[i : i + language.PIECE])) for i in parts)
+        best, second = sorted(sizes.values())
+        assert sizes[row.lang_pred] == best and row.score == (second - best) / second
+
+
 def test_nothing_to_learn_from(no_documents, odd_documents):
     assert learn_languages(no_documents) == {}
     assert {r.lang_pred for r in identify_languages(odd_documents, {}, ["doc_id"]).collect()} == {"und"}

@@ -8,7 +8,6 @@ close, the text is marked as rejected.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,9 +18,8 @@ from pyspark.sql import functions as F
 from tidemill.sources.tables import read_source
 from tidemill.workspace import store
 
-#: Labelled documents per language that the dictionaries are built from, and characters taken of each.
+#: Labelled documents per language that the dictionaries are built from; their whole texts count.
 SAMPLE_DOCUMENTS = 200
-SAMPLE_CHARACTERS = 2048
 #: Words instead of whole passages keep copies of a sampled text from matching as a whole.
 DICTIONARY_BYTES = 16_384
 #: Matches from three bytes on, since word parts tell languages apart.
@@ -42,9 +40,10 @@ def is_held_out() -> Column:
 def learn_languages(docs: DataFrame) -> dict[str, bytes]:
     """Dictionary bytes per language, from labelled documents that are not held out.
 
-    At most ``SAMPLE_DOCUMENTS`` pieces of ``SAMPLE_CHARACTERS`` characters per
-    language reach the driver, chosen by a hash of the id. No labelled text
-    gives no dictionaries.
+    The words of ``SAMPLE_DOCUMENTS`` whole texts per language, chosen by a hash
+    of the id, are counted by the number of texts that hold them, so one long
+    text weighs no more than others. Only the words that fill a dictionary reach
+    the driver. No labelled text gives no dictionaries.
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.col("text") != "") & ~is_held_out())
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -54,15 +53,20 @@ def learn_languages(docs: DataFrame) -> dict[str, bytes]:
     is_chosen = F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("lang") == F.col("sample_lang"))
     sample = (
         labelled.join(F.broadcast(chosen), is_chosen)  # SAMPLE_DOCUMENTS per language
-        .groupBy("lang", "doc_id")  # one piece however many rows share an id
-        .agg(F.min(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("piece"))
+        .groupBy("lang", "doc_id")  # one text however many rows share an id
+        .agg(F.min("text").alias("text"))
     )
-    words: dict[str, Counter[str]] = {}
-    for row in sample.collect():
-        words.setdefault(row.lang, Counter()).update(row.piece.lower().split())
+    words = F.array_distinct(F.split(F.lower("text"), r"\s+"))
+    counted = sample.select("lang", F.explode(words).alias("word")).where("word != ''").groupBy("lang", "word").count()
+    most_frequent = Window.partitionBy("lang").orderBy(F.desc("count"), F.desc("word"))
+    # a word and its blank take two bytes or more
+    frequent = counted.withColumn("turn", F.row_number().over(most_frequent)).where(F.col("turn") <= DICTIONARY_BYTES // 2)
+    ranked: dict[str, list[tuple[int, str]]] = {}
+    for row in frequent.collect():
+        ranked.setdefault(row.lang, []).append((row.turn, row.word))
     # the most frequent words stand last, where references to them are shortest
-    in_order = {lang: sorted(counts, key=lambda word: (counts[word], word)) for lang, counts in words.items()}
-    return {lang: " ".join(ranked).encode()[-DICTIONARY_BYTES:] for lang, ranked in in_order.items()}
+    in_order = {lang: [word for _, word in sorted(words, reverse=True)] for lang, words in ranked.items()}
+    return {lang: " ".join(words).encode()[-DICTIONARY_BYTES:] for lang, words in in_order.items()}
 
 
 class Classifier:
