@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.graph import connected_components
@@ -31,7 +31,7 @@ SHINGLE = 5
 BANDS, BAND_SIZE = 30, 4
 COORDINATES = BANDS * BAND_SIZE
 EMPTY = np.uint64(2**64 - 1)
-#: Size of the filter on texts that are fetched again: 8 MB.
+#: Size of the filter on rows that are fetched by a key: 8 MB.
 FILTER_BITS = 1 << 26
 #: Members of a bucket compared in one block, and elements counted at once there.
 BLOCK = 500
@@ -130,7 +130,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shorts = beside(beside(pairs, "a", "short"), "b", "short")
     equal = F.size(F.filter(F.zip_with("short_a", "short_b", lambda x, y: x == y), lambda same: same))
     likely = store(shorts.where(equal >= least_equal(percent)).select("a", "b"), "likely-pairs")
-    both = beside(beside(likely, "a", "shingles"), "b", "shingles").withColumnsRenamed({"shingles_a": "set_a", "shingles_b": "set_b"})
+    firsts = _possibly_in(sets.select("set_key", "shingles"), ["set_key"], likely.select("a"))  # few sets are the first of a pair
+    both = (
+        likely.join(firsts.withColumnsRenamed({"set_key": "a", "shingles": "set_a"}), "a")
+        .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("set_b")), "b")
+    )
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
@@ -177,14 +181,20 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     )
 
     # the full sets of all candidates
+    document = ["id", "no_id", "text_key"]
+    by_document = lambda doc_id: (F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("no_id"))
     wanted = store(
         nodes.join(buckets.select("set_key").distinct(), "set_key")
-        .select("set_key", F.col("first.doc_id").alias("of_doc"), F.col("first.text_key").alias("of_text")),
+        .select("set_key", *by_document(F.col("first.doc_id")), F.col("first.text_key").alias("text_key")),
         "candidates",
     )
-    found = _possibly_in(texts, wanted.select("of_doc", "of_text")).join(wanted, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")))
+    found = (
+        _possibly_in(texts.select(*by_document(F.col("doc_id")), "text_key", "text"), document, wanted.select(document))
+        .join(wanted, document)
+        .dropDuplicates([*document, "set_key"])  # rows equal in id and text; they are together since the join
+    )
     sets = store(
-        found.select("set_key", "text").mapInPandas(_shingles, "set_key binary, short array<tinyint>, bands array<long>, shingles array<long>").dropDuplicates(["set_key"]),
+        found.select("set_key", "text").mapInPandas(_shingles, "set_key binary, short array<tinyint>, bands array<long>, shingles array<long>"),
         "candidate-sets",
     )
 
@@ -210,19 +220,31 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _possibly_in(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose id and text may be among ``keys``, so that most others need no shuffle.
+def _marked(rows: DataFrame, key: list[str | Column], keys: DataFrame) -> DataFrame:
+    """Each of ``rows`` as the struct ``row``, with ``marked``: false only where its key is not among ``keys``.
 
-    A map of ``FILTER_BITS`` bits, the same size for any input, marks the hashes of the keys.
+    A map of ``FILTER_BITS`` bits, the same size for any input, holds the hashes
+    of the keys, so rows that are not marked need no shuffle to be told apart.
     """
-    hashed = lambda doc_id, text_key: F.pmod(F.xxhash64(doc_id, text_key), F.lit(FILTER_BITS))
-    marked = keys.select(hashed("of_doc", "of_text").alias("hash"))
-    maps = marked.groupBy(F.bitmap_bucket_number("hash").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("hash")).alias("bits"))
-    hash_of = hashed("doc_id", "text_key")
-    place = F.bitmap_bit_position(hash_of).cast("int")
+    hashed = lambda columns: F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS)).alias("hash")
+    maps = (
+        keys.select(hashed(keys.columns))
+        .groupBy(F.bitmap_bucket_number("hash").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("hash")).alias("bits"))
+    )
+    place = F.bitmap_bit_position("hash").cast("int")
     byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     is_marked = F.call_function("shiftright", byte, place % 8).bitwiseAND(F.lit(1)) == 1
-    return texts.join(F.broadcast(maps), F.bitmap_bucket_number(hash_of) == F.col("bucket")).where(is_marked).select(texts.columns)
+    return (
+        rows.select(F.struct("*").alias("row"), hashed(key))
+        .join(F.broadcast(maps), F.bitmap_bucket_number("hash") == F.col("bucket"), "left")  # FILTER_BITS at most
+        .select("row", F.coalesce(is_marked, F.lit(False)).alias("marked"))
+    )
+
+
+def _possibly_in(rows: DataFrame, key: list[str | Column], keys: DataFrame) -> DataFrame:
+    """The rows whose key may be among ``keys``; most others are left out."""
+    return _marked(rows, key, keys).where("marked").select("row.*")
 
 
 def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -266,7 +288,7 @@ def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, pe
     of_block = ["band", "one", "two"]
     shorts = blocks.join(sets.select("set_key", "short", "bands"), "set_key")
     hopeful = store(shorts.groupBy(*of_block).applyInPandas(likely, blocks.select(*of_block, "set_key", "component").schema), "likely-members")
-    full = hopeful.join(sets.select("set_key", "shingles"), "set_key")
+    full = hopeful.join(_possibly_in(sets.select("set_key", "shingles"), ["set_key"], hopeful.select("set_key")), "set_key")
     return full.groupBy(*of_block).applyInPandas(linked, "a binary, b binary").distinct()
 
 
@@ -331,14 +353,15 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .where("not kept or rows > 1"),
         "dropped",
     )
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of_doc")) & (
-        F.xxhash64(F.coalesce(F.col("text"), F.lit(""))) == F.col("of_text")
-    )
-    single = docs.join(others, same, "left_anti")
+    doc_id, text_key = F.col("doc_id").cast("long"), F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    same = doc_id.eqNullSafe(F.col("of_doc")) & (text_key == F.col("of_text"))
+    marked = _marked(docs, [doc_id, text_key], others.select("of_doc", "of_text"))
+    possible = marked.where("marked").select("row.*")
+    single = marked.where("not marked").select("row.*").union(possible.join(others, same, "left_anti"))
     repeated = others.where("kept")
     if repeated.isEmpty():
         return single
-    return single.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return single.union(possible.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_groups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
