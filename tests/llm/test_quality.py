@@ -38,6 +38,23 @@ def test_repeated_windows_that_overlap(spark):
     check(spark.createDataFrame(texts, "doc_id long, text string"), texts)
 
 
+def test_clean_texts_of_many_languages_stay(spark):
+    """Made-up sentences."""
+    texts = {
+        "ru": "Вчера вечером мы долго гуляли по старому городу и говорили о том, что он почти не изменился за последние десять лет, "
+              "хотя на площади открыли новый рынок.",
+        "ar": "ذهبنا أمس إلى السوق القديم في وسط المدينة ثم جلسنا قرب النهر وتحدثنا عن الرحلة الطويلة التي بدأت في الربيع الماضي مع "
+              "أصدقاء من القرية",
+        "pl": "Wczoraj wieczorem długo spacerowaliśmy po starym mieście i rozmawialiśmy o tym, że rynek prawie się nie zmienił, choć "
+              "na placu stoi nowa hala targowa.",
+        "noise": " ".join(f"qx{i}zk" for i in range(40)),
+    }
+    rows = judge_quality(spark.createDataFrame([(i, t) for i, t in enumerate(texts.values())], "doc_id long, text string")).collect()
+    assert {lang: r.kept for lang, r in zip(texts, sorted(rows, key=lambda r: r.doc_id))} == {
+        "ru": True, "ar": True, "pl": True, "noise": False,
+    }
+
+
 def test_no_shuffle_or_python(odd_documents):
     plan = text_figures(odd_documents)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan and "Python" not in plan

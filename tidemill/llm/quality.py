@@ -22,17 +22,34 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-#: Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "a", "and", "by", "in", "is", "of", "that", "the", "to", "with",
-    "de", "des", "et", "la", "le", "les", "que", "un", "une",
-    "das", "der", "die", "ein", "und", "zu",
-    "con", "del", "el", "en", "los", "por", "se", "y",
-)
+#: Frequent function words by language.
+STOP_WORDS = {
+    "Czech": "je na se že který jako",
+    "Danish, Norwegian, Swedish": "och og att at det den som en er är på av af til till",
+    "Dutch": "de het een van en dat niet zijn voor",
+    "English": "a and by in is of that the to with",
+    "Finnish": "ja on ei se että oli mutta",
+    "French": "de des et la le les que un une",
+    "German": "das der die ein und zu",
+    "Hungarian": "az és hogy nem egy volt",
+    "Indonesian": "yang dan di untuk dengan ini",
+    "Italian": "di il che la per non una del",
+    "Polish": "się na nie jest że do jak",
+    "Portuguese": "de que não um uma os para com",
+    "Romanian": "și de la în nu cu care",
+    "Russian": "и в не на что он как это по",
+    "Spanish": "con del el en los por se y",
+    "Turkish": "ve bir bu için ile da",
+    "Ukrainian": "і в не на що та як це",
+    "Vietnamese": "và của là có không được",
+}
+#: First letters of words in the scripts of these languages, Latin and Cyrillic.
+COVERED_LETTER = r"^[A-Za-z\u00C0-\u024F\u1E00-\u1EFF\u0400-\u04FF]"
+ANY_LETTER = r"^\p{L}"
 
 
 class Rule(NamedTuple):
-    """A document passes when the figure lies between the bounds, both included."""
+    """A document passes when the figure lies between the bounds, both included, or is null."""
 
     figure: str
     least: float
@@ -63,8 +80,11 @@ def text_figures(docs: DataFrame) -> DataFrame:
 
     ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, all
     counts over the whole text, and the ratios that rules use. A null text
-    counts as empty; ratios of a text without words are 0.
+    counts as empty; ratios of a text without words are 0. ``stop_word_ratio`` is
+    null where fewer than half of the words that begin with a letter are in a
+    script that the stop words cover, as in Arabic texts.
     """
+    stop_words = sorted({word for words in STOP_WORDS.values() for word in words.split()})
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -82,7 +102,9 @@ def text_figures(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size("lines").alias("n_lines"),
-        F.size(F.filter("words", lambda word: F.lower(word).isin(*STOP_WORDS))).alias("n_stop_words"),
+        F.size(F.filter("words", lambda word: F.lower(word).isin(*stop_words))).alias("n_stop_words"),
+        F.size(F.filter("words", lambda word: word.rlike(COVERED_LETTER))).alias("n_covered"),
+        F.size(F.filter("words", lambda word: word.rlike(ANY_LETTER))).alias("n_lettered"),
     )
     repeats = F.size(F.array_distinct("grams")) < F.size("grams")
     # only texts that repeat a window need their windows sorted
@@ -96,14 +118,15 @@ def text_figures(docs: DataFrame) -> DataFrame:
         .otherwise(_repeated_words(F.col("grams"), F.col("in_order"))).cast("long").alias("n_repeat_words"),
         ratio("word_chars", "n_words").alias("mean_word_length"),
         ratio("n_symbols", "n_words").alias("symbols_per_word"),
-        ratio("n_stop_words", "n_words").alias("stop_word_ratio"),
+        F.when(2 * F.col("n_covered") >= F.col("n_lettered"), ratio("n_stop_words", "n_words")).alias("stop_word_ratio"),
         ratio("n_dup_lines", "n_lines").alias("repeated_line_ratio"),
     )
 
 
 def passes(rules: tuple[Rule, ...] = RULES) -> Column:
     """The threshold table as one condition."""
-    return reduce(lambda a, b: a & b, (F.col(r.figure).between(r.least, r.most) for r in rules), F.lit(True))
+    within = (F.coalesce(F.col(r.figure).between(r.least, r.most), F.lit(True)) for r in rules)
+    return reduce(lambda a, b: a & b, within, F.lit(True))
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
