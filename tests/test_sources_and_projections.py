@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,16 @@ def test_map_key_count_and_run_stamp(spark):
     assert stamp == snapshot_name("joined_weather_data", t) == "joined_weather_data_04032026050607"
 
 
+def test_many_small_payload_files_share_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(2000):
+        with open(f"{folder}/{i}.json", "w") as file:
+            file.write(str(i))
+    payloads = read_payloads(spark, folder)
+    assert payloads.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert {(os.path.basename(r.source_file), r.body) for r in payloads.collect()} == {(f"{i}.json", str(i)) for i in range(2000)}
+
+
 def test_read_payloads_one_row_per_file(spark):
     folder = fresh_folder(spark, "test_payloads")
     os.makedirs(folder)
