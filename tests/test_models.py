@@ -19,6 +19,11 @@ def _calls(spark, sf001):
     return spark.read.parquet(f"{sf001}/call_records.parquet")
 
 
+def test_training_rows_are_spread_by_their_count(spark):
+    for rows, parts in ((0, 1), (5_000, 1), (12_000, 3), (300_000, 24)):
+        assert ml.training_set(spark.range(rows), "id").rdd.getNumPartitions() == parts
+
+
 def test_scores_are_probabilities_and_repeat(spark, sf001):
     p = c.prepare(c.overall_features(_calls(spark, sf001)))
     for params, weight in ((SMALL_FOREST, "balanced_weight"), (SMALL_BOOSTED, "fixed_weight")):

@@ -28,22 +28,29 @@ FEATURES = "features"
 UNLIMITED_DEPTH = 30  # MLlib's deepest tree
 
 
+#: Most rows in a partition of a training set, and fewest while it has less than ``PARTITIONS`` of them.
 ROWS_PER_PARTITION = 100_000
+LEAST_ROWS_PER_PARTITION = 5_000
+PARTITIONS = 24
 
 
 def training_set(df: DataFrame, key: str) -> DataFrame:
     """``df`` in a canonical layout, written to the checkpoint folder.
 
     Bootstrap sampling and row subsampling follow partition and row order,
-    so the rows are hash-partitioned on ``key`` into a count-derived number
-    of partitions (about ``ROWS_PER_PARTITION`` rows each) and sorted on
-    ``key`` within them: the same rows always give the same layout, however
-    the upstream plan was executed, and the same seed gives the same model.
+    so the rows are hash-partitioned on ``key`` into a number of partitions
+    that depends on their count alone and sorted on ``key`` within them: the
+    same rows always give the same layout, however the upstream plan was
+    executed, and the same seed gives the same model. Growing a deep tree costs
+    far more than reading its rows, so a few thousand are worth a task of
+    their own; but every task also sums up every node, so there are no more
+    than ``PARTITIONS`` until these are full.
     The checkpoint cuts the lineage, so a lost executor re-reads the
     training set instead of re-running feature extraction.
     """
     checkpoint_root(df.sparkSession)
-    parts = max(1, -(-df.count() // ROWS_PER_PARTITION))
+    rows = df.count()
+    parts = max(1, min(PARTITIONS, -(-rows // LEAST_ROWS_PER_PARTITION)), -(-rows // ROWS_PER_PARTITION))
     return df.repartition(parts, key).sortWithinPartitions(key).checkpoint(eager=True)
 
 
@@ -66,6 +73,7 @@ class ForestParams:
             featureSubsetStrategy=self.feature_subset,
             bootstrap=self.bootstrap,
             seed=self.seed,
+            cacheNodeIds=True,  # else every level walks all trees from their roots again
         )
         if weight:
             est.setWeightCol(weight)
