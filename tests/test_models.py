@@ -20,7 +20,7 @@ def _calls(spark, sf001):
 
 
 def test_training_rows_are_spread_by_their_count(spark):
-    for rows, parts in ((0, 1), (5_000, 1), (12_000, 3), (300_000, 24)):
+    for rows, parts in ((0, 1), (5_000, 1), (12_000, 3), (300_000, 12), (1_300_000, 13)):
         assert ml.training_set(spark.range(rows), "id").rdd.getNumPartitions() == parts
 
 

@@ -31,7 +31,7 @@ UNLIMITED_DEPTH = 30  # MLlib's deepest tree
 #: Most rows in a partition of a training set, and fewest while it has less than ``PARTITIONS`` of them.
 ROWS_PER_PARTITION = 100_000
 LEAST_ROWS_PER_PARTITION = 5_000
-PARTITIONS = 24
+PARTITIONS = 12
 
 
 def training_set(df: DataFrame, key: str) -> DataFrame:
