@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tidemill.operators import evaluation as ev
 from tidemill.operators import models as ml
 from tidemill.plans import calls as c
+from tidemill.plans.call_classifier import CallClassifier, load_classifier, save_classifier
 
 SMALL_FOREST = ml.ForestParams(num_trees=10, max_depth=5, seed=42)
 SMALL_BOOSTED = ml.BoostedParams(max_iter=5, max_depth=3, seed=42)
@@ -88,6 +90,30 @@ def test_quality_floor_on_learnable_calls(spark):
     assert all(0.0 <= v <= 1.0 for v in (report.accuracy, report.precision, report.recall, report.f1))
 
 
+def test_large_forests_grow_as_several_at_once(spark, tmp_path):
+    rows = spark.range(6_000).select("id", *[F.rand(i).alias(f"f{i}") for i in range(3)], F.lit(1.0).alias("weight"))
+    rows = rows.withColumn("label", (F.col("f0") > 0.7).cast("int")).withColumn(ml.FEATURES, array_to_vector(F.array("f0", "f1", "f2")))
+    params = ml.ForestParams(num_trees=14, max_depth=4)
+    train = ml.training_set(rows, "id", params.partitions)
+    assert train.rdd.getNumPartitions() == 1
+    model = ml.fit(train, params)
+    parts = ml.parts_of(model)
+    assert len(parts) == ml.FORESTS and sum(part.getNumTrees for part in parts) == 14
+    scores = {r.id: r.score for r in ml.score(model, rows, ["id"]).collect()}
+    again = {r.id: r.score for r in ml.score(ml.fit(train, params), rows, ["id"]).collect()}
+    assert scores == again and all(0.0 <= value <= 1.0 for value in scores.values())
+    # every tree has the same say, whichever part it belongs to
+    features = rows.where("id = 7").first()[ml.FEATURES]
+    votes = [tree.predictProbability(features)[1] for part in parts for tree in part.trees]
+    assert math.isclose(scores[7], sum(votes) / 14, abs_tol=1e-9)
+    importances = dict(ml.feature_importances(model, ["f0", "f1", "f2"]))
+    assert math.isclose(sum(importances.values()), 1.0, abs_tol=1e-9) and max(importances, key=importances.get) == "f0"
+    stored = CallClassifier([], model)
+    save_classifier(spark, stored, str(tmp_path))
+    loaded = load_classifier(spark, str(tmp_path)).model
+    assert {r.id: r.score for r in ml.score(loaded, rows, ["id"]).collect()} == scores
+
+
 def test_sampled_settings_are_distinct_and_repeat():
     a = ml.sample_settings(c.FOREST_GRID, 50, 42)
     assert a == ml.sample_settings(c.FOREST_GRID, 50, 42)

@@ -14,9 +14,10 @@ import itertools
 import random
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +33,11 @@ UNLIMITED_DEPTH = 30  # MLlib's deepest tree
 ROWS_PER_PARTITION = 100_000
 LEAST_ROWS_PER_PARTITION = 5_000
 PARTITIONS = 12
+#: Most forests that are grown at the same time to make up a large one.
+FORESTS = 12
 
 
-def training_set(df: DataFrame, key: str) -> DataFrame:
+def training_set(df: DataFrame, key: str, partitions: int = PARTITIONS) -> DataFrame:
     """``df`` in a canonical layout, written to the checkpoint folder.
 
     Bootstrap sampling and row subsampling follow partition and row order,
@@ -44,18 +47,21 @@ def training_set(df: DataFrame, key: str) -> DataFrame:
     executed, and the same seed gives the same model. Growing a deep tree costs
     far more than reading its rows, so a few thousand are worth a task of
     their own; but every task also sums up every node, so there are no more
-    than ``PARTITIONS`` until these are full.
+    than ``partitions`` until these are full.
     The checkpoint cuts the lineage, so a lost executor re-reads the
     training set instead of re-running feature extraction.
     """
     checkpoint_root(df.sparkSession)
     rows = df.count()
-    parts = max(1, min(PARTITIONS, -(-rows // LEAST_ROWS_PER_PARTITION)), -(-rows // ROWS_PER_PARTITION))
+    parts = max(1, min(partitions, -(-rows // LEAST_ROWS_PER_PARTITION)), -(-rows // ROWS_PER_PARTITION))
     return df.repartition(parts, key).sortWithinPartitions(key).checkpoint(eager=True)
 
 
 @dataclass(frozen=True)
 class ForestParams:
+    #: Deep trees have so many nodes that summing them up in every task costs the most: tasks share trees and not rows.
+    partitions: ClassVar[int] = 1
+
     num_trees: int = 100
     max_depth: int = UNLIMITED_DEPTH
     min_instances_per_node: int = 1
@@ -82,6 +88,8 @@ class ForestParams:
 
 @dataclass(frozen=True)
 class BoostedParams:
+    partitions: ClassVar[int] = PARTITIONS
+
     max_iter: int = 200
     max_depth: int = 6
     step_size: float = 0.1
@@ -109,9 +117,36 @@ class BoostedParams:
         return est
 
 
+@dataclass(frozen=True)
+class JoinedForest:
+    """Forests grown apart on the same rows; all their trees count alike, as in one forest."""
+
+    parts: tuple[RandomForestClassificationModel, ...]
+
+
+def parts_of(model) -> tuple:
+    """The MLlib models that ``model`` consists of."""
+    return model.parts if isinstance(model, JoinedForest) else (model,)
+
+
 def fit(train: DataFrame, params: ForestParams | BoostedParams, label: str = "label", weight: str | None = "weight"):
     """Fit on an assembled training set (``features``, label and weight).
 
+    With more than ``LEAST_ROWS_PER_PARTITION`` rows, a forest is grown as up to
+    ``FORESTS`` smaller ones at the same time.
+    """
+    forests = min(FORESTS, params.num_trees) if isinstance(params, ForestParams) else 1
+    if forests == 1 or train.count() <= LEAST_ROWS_PER_PARTITION:
+        return fit_at_once(train, params, label, weight)
+    seeds = random.Random(params.seed).sample(range(1 << 31), forests)
+    shares = [replace(params, num_trees=(params.num_trees + i) // forests, seed=seed) for i, seed in enumerate(seeds)]
+    with ThreadPoolExecutor(max_workers=forests) as pool:
+        return JoinedForest(tuple(pool.map(lambda share: fit_at_once(train, share, label, weight), shares)))
+
+
+def fit_at_once(train: DataFrame, params: ForestParams | BoostedParams, label: str = "label", weight: str | None = "weight"):
+    """Fit one MLlib model.
+
     Returns a copy of the fitted model without its training summary: the
     summary refers to the session, which must not travel with the model's
     scoring function to the executors.
@@ -122,16 +157,27 @@ def fit(train: DataFrame, params: ForestParams | BoostedParams, label: str = "la
 
 def score(model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep..., score, prediction`` with the probability of label 1."""
-    p = vector_to_array(F.col("probability"))[1]
-    return model.transform(df).select(
+    parts = parts_of(model)
+    if len(parts) == 1:
+        df, p = parts[0].transform(df), vector_to_array(F.col("probability"))[1]
+    else:
+        votes = []
+        for i, part in enumerate(parts):
+            df = part.transform(df, {part.probabilityCol: f"probability_{i}", part.rawPredictionCol: "", part.predictionCol: ""})
+            votes.append(vector_to_array(F.col(f"probability_{i}"))[1] * part.getNumTrees)
+        p = sum(votes[1:], votes[0]) / sum(part.getNumTrees for part in parts)
+    return df.select(
         *keep, p.alias("score"), (p > F.lit(0.5)).cast("int").alias("prediction")
     )
 
 
 def feature_importances(model, features: Sequence[str]) -> list[tuple[str, float]]:
     """``(feature, importance)`` pairs from the fitted model; they sum to 1."""
-    values = model.featureImportances.toArray().tolist()
-    return list(zip(features, values))
+    parts = parts_of(model)
+    if len(parts) == 1:
+        return list(zip(features, parts[0].featureImportances.toArray().tolist()))
+    values = sum(part.featureImportances.toArray() * part.getNumTrees for part in parts)
+    return list(zip(features, (values / (values.sum() or 1.0)).tolist()))
 
 
 # ---------------------------------------------------------------- search
@@ -171,7 +217,7 @@ def cross_validated_f1(
 
     def run(task: tuple[int, int]) -> tuple[int, float]:
         i, k = task
-        model = fit(data.where(F.col("fold") != k), settings[i], weight=weight)
+        model = fit_at_once(data.where(F.col("fold") != k), settings[i], weight=weight)
         return i, positive_f1(score(model, data.where(F.col("fold") == k), ["label"]))
 
     sums = [0.0] * len(settings)

@@ -28,7 +28,7 @@ class CallClassifier:
     """``states``: one row per feature of the model, in its order."""
 
     states: list[Row]
-    model: RandomForestClassificationModel
+    model: RandomForestClassificationModel | ml.JoinedForest
 
     def score(self, calls: DataFrame) -> DataFrame:
         """``call_id, score, prediction, n_missing`` for calls without labels.
@@ -53,12 +53,14 @@ def fit_classifier(labelled: DataFrame, params: ml.ForestParams = BASELINE_FORES
 
 def save_classifier(spark: SparkSession, classifier: CallClassifier, root: str) -> None:
     """Make ``classifier`` the current one under ``root``; until it is whole, the former one stays."""
-    folder = f"{root}/models/{uuid.uuid4().hex[:12]}"
-    classifier.model.save(folder)
+    parts = ml.parts_of(classifier.model)
+    folders = [f"{root}/models/{uuid.uuid4().hex[:12]}" for _ in parts]
+    for part, folder in zip(parts, folders):
+        part.save(folder)
     states = [tuple(state[name] for name in ("feature", "place", "median", "mean", "sd_used")) for state in classifier.states]
     VersionedTables(spark, root).publish({
         "preparation": spark.createDataFrame(states, STATE).coalesce(1),
-        "model": spark.createDataFrame([(folder,)], "folder string").coalesce(1),
+        "model": spark.createDataFrame([(folder,) for folder in folders], "folder string").coalesce(1),
     })
 
 
@@ -66,4 +68,5 @@ def load_classifier(spark: SparkSession, root: str) -> CallClassifier:
     """The current classifier under ``root``."""
     stored = VersionedTables(spark, root)
     states = stored.read("preparation").orderBy("feature").collect()
-    return CallClassifier(states, RandomForestClassificationModel.load(stored.read("model").first().folder))
+    parts = tuple(RandomForestClassificationModel.load(row.folder) for row in stored.read("model").collect())
+    return CallClassifier(states, parts[0] if len(parts) == 1 else ml.JoinedForest(parts))

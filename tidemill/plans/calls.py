@@ -302,18 +302,18 @@ BOOSTED_GRID = {
 BOOSTED_SAMPLES = 100
 
 
-def _model_sets(p: PreparedCalls, features: list[str], weight: str, positive_weight: float = 9.0):
+def _model_sets(p: PreparedCalls, features: list[str], weight: str, partitions: int, positive_weight: float = 9.0):
     """(train, test) frames with the vector of standardized ``features`` and a weight column."""
     weights = class_weights(p.train(), "label", positive_weight)
     table = with_weight(p.table, weights, "label", weight)
     rows = table.select("call_id", "label", "split", "fold", "weight", p.vector(features).alias(ml.FEATURES))
-    train = ml.training_set(rows.where(F.col("split") == "train"), "call_id")
+    train = ml.training_set(rows.where(F.col("split") == "train"), "call_id", partitions)
     return train, rows.where(F.col("split") == "test")
 
 
 def train_and_score(p: PreparedCalls, features: list[str], params, weight: str = "balanced_weight"):
     """Fit on train calls only and score the test calls: (model, scores)."""
-    train, test = _model_sets(p, features, weight)
+    train, test = _model_sets(p, features, weight, params.partitions)
     model = ml.fit(train, params)
     return model, ml.score(model, test, ["call_id", "label"])
 
@@ -388,7 +388,7 @@ def forest_random_search(
     values = ml.sample_settings(grid, samples, SPLIT_SEED)
     settings = [_forest_setting(v) for v in values]
     texts = [_setting_text(v) for v in values]
-    train, test = _model_sets(p, p.kept, "balanced_weight")
+    train, test = _model_sets(p, p.kept, "balanced_weight", ml.ForestParams.partitions)
     means = ml.cross_validated_f1(train, settings, FOLDS, weight="weight")
     table = _search_table(spark, texts, means)
     best = settings[texts.index(table.where("rank = 1").collect()[0]["setting"])]
@@ -426,7 +426,7 @@ def boosted_random_search(
     means = [0.0] * len(sampled)
     sets = {}
     for w, idx in by_weight.items():
-        train, test = _model_sets(p, p.kept, "fixed_weight", positive_weight=w)
+        train, test = _model_sets(p, p.kept, "fixed_weight", ml.BoostedParams.partitions, positive_weight=w)
         sets[w] = (train, test)
         got = ml.cross_validated_f1(train, [sampled[i][0] for i in idx], FOLDS, weight="weight")
         for i, m in zip(idx, got):
