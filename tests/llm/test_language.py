@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 import zlib
 
 import zstandard
@@ -61,3 +62,13 @@ def test_smallest_compressed_size_wins(odd_documents, odd_texts):
 def test_nothing_to_learn_from(no_documents, odd_documents):
     assert learn_languages(no_documents) == {}
     assert {r.lang_pred for r in identify_languages(odd_documents, {}, ["doc_id"]).collect()} == {"und"}
+
+
+def test_kept_texts_are_sent_to_tasks_once(odd_documents, capsys):
+    """A second copy of every text would double the memory of a batch."""
+    found = identify_languages(odd_documents, {"en": b"the and of"}, ["doc_id", "text"])
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "text#" in plan and not re.search(r"text#\d+ AS", plan)
+    assert found.columns == ["doc_id", "text", "lang_pred", "score", "rejected"]
+    assert sorted(map(repr, found.select("doc_id", "text").collect())) == sorted(map(repr, odd_documents.select("doc_id", "text").collect()))

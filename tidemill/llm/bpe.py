@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -194,38 +194,45 @@ def ship_tokenizer(spark: SparkSession, path: str | None = None) -> str:
     return os.path.basename(path)
 
 
-def _short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows in runs short enough that their ids take little memory."""
+def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in runs short enough that their texts and ids take little memory."""
     for batch in batches:
-        for first in range(0, len(batch), DOCUMENT_RUN):
-            yield batch.iloc[first : first + DOCUMENT_RUN].reset_index(drop=True)
+        for first in range(0, batch.num_rows, DOCUMENT_RUN):
+            yield batch.slice(first, DOCUMENT_RUN)
+        pa.default_memory_pool().release_unused()  # else the worker keeps what earlier batches took
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[str | None]:
+    """The texts of a batch, one at a time."""
+    return (text.as_py() for text in batch["text"])
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids``: the token ids of every whole text, none for a null or empty one."""
     name = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _short(batches):
-            encoded_texts = shipped_tokenizer(name).encode_batch(batch.pop("text"))
-            batch["ids"] = [np.fromstring(ids, dtype=np.int32, sep=",") for ids in encoded_texts]
-            batch["n_tokens"] = batch["ids"].map(len)
-            yield batch
+            encoded_texts = shipped_tokenizer(name).encode_batch(_texts(batch))
+            ids = [np.fromstring(ids, dtype=np.int32, sep=",") for ids in encoded_texts]
+            n_tokens = np.array([len(found) for found in ids], dtype=np.int64)
+            ends = np.concatenate([[0], np.cumsum(n_tokens)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n_tokens), lists], ["doc_id", "n_tokens", "ids"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(encoded, "doc_id long, n_tokens long, ids array<int>")
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encoded, "doc_id long, n_tokens long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id, text`` from ``doc_id, ids``; null ids give an empty text."""
     name = ship_tokenizer(encoded.sparkSession, tokenizer_path)
 
-    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids = batch.pop("ids")
-            batch["text"] = [shipped_tokenizer(name).decode(",".join(map(str, () if i is None else i))) for i in ids]
-            yield batch
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _short(batches):
+            texts = [shipped_tokenizer(name).decode(",".join(map(str, ids.as_py() or ()))) for ids in batch["ids"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return encoded.select("doc_id", "ids").mapInPandas(decoded, "doc_id long, text string")
+    return encoded.selectExpr("cast(doc_id as long) doc_id", "ids").mapInArrow(decoded, "doc_id long, text string")
 
 
 def encoding_digests(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -233,16 +240,16 @@ def encoding_digests(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     name = ship_tokenizer(docs.sparkSession, tokenizer_path)
     sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
 
-    def digested(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _short(batches):
             tokenizer = shipped_tokenizer(name)
             digests = []
-            for ids in tokenizer.encode_batch(batch.pop("text")):
+            for ids in tokenizer.encode_batch(_texts(batch)):
                 digests.append((ids.count(",") + 1 if ids else 0, sha256(ids), sha256(tokenizer.decode(ids))))
-            batch[["n_tokens", "ids_sha256", "decoded_sha256"]] = pd.DataFrame(digests, index=batch.index)
-            yield batch
+            columns = [batch["doc_id"], *map(pa.array, zip(*digests))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
         digested, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 

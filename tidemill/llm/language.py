@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,18 +96,20 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], keep: li
 
     Null texts and texts without letters are ``und`` with score 0 and rejected.
     """
-    def classified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    names = schema.names
+
+    def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(dictionaries)
         for batch in batches:
-            found = [classifier.classify(text) for text in batch.pop("text_to_classify")]
-            batch["lang_pred"] = [lang for lang, _ in found]
-            batch["score"] = [score for _, score in found]
-            yield batch
+            # one text at a time: a batch may hold many long ones
+            found = [classifier.classify(text.as_py()) for text in batch["text"]]
+            predicted = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *predicted], names)
 
-    rows = docs.select(*keep, F.col("text").alias("text_to_classify"))
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    rows = docs.select(*keep, *({"text"} - set(keep)))
     rejected = (F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_MARGIN)
-    return rows.mapInPandas(classified, schema).withColumn("rejected", rejected)
+    return rows.mapInArrow(classified, schema).withColumn("rejected", rejected)
 
 
 def identify_languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
