@@ -101,6 +101,35 @@ def test_checks_catch_planted_faults(spark):
     assert {r.check_name: r.status for r in report.collect()} == {"u": "error", "w": "warn", "ok": "pass"}
 
 
+def rows_shuffled_with(node, column):
+    """Rows that a finished query has sent through exchanges that carry ``column``."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled_with(node.executedPlan(), column)
+    if node.nodeName().endswith("QueryStage"):
+        return rows_shuffled_with(node.plan(), column)
+    sent = node.nodeName() == "Exchange" and f"{column}#" in node.output().mkString(" ")
+    rows = node.metrics().apply("shuffleRecordsWritten").value() if sent else 0
+    return rows + sum(rows_shuffled_with(node.children().apply(i), column) for i in range(node.children().size()))
+
+
+def test_only_orphan_lines_are_shuffled_whole(spark):
+    lines = spark.range(5000).select(
+        F.when(F.col("id") % 100 > 0, F.col("id") % 1000).alias("l_orderkey"), F.concat(F.lit("line "), "id").alias("l_comment")
+    )
+    lines = lines.union(lines.where("l_comment = 'line 7'"))  # a line sent twice
+    headers = spark.range(10, 1000).select(F.when(F.col("id") != 500, F.col("id")).alias("o_orderkey"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orphans = om.orphan_lines(lines, headers)
+        found = orphans.collect()
+        sent = rows_shuffled_with(orphans._jdf.queryExecution().executedPlan(), "l_comment")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    expected = [(i % 1000, f"line {i}") for i in range(5000) if 0 < i % 1000 < 10] + [(7, "line 7")]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert len(expected) <= sent < 2 * len(expected)
+
+
 def test_written_tables_are_sorted_by_order_date(spark, sf001):
     import glob
 

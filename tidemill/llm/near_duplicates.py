@@ -19,10 +19,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.graph import connected_components
+from tidemill.operators.joins import marked_rows, possibly_in
 from tidemill.sources.tables import read_source
 from tidemill.workspace import store
 
@@ -31,8 +32,6 @@ SHINGLE = 5
 BANDS, BAND_SIZE = 30, 4
 COORDINATES = BANDS * BAND_SIZE
 EMPTY = np.uint64(2**64 - 1)
-#: Size of the filter on rows that are fetched by a key: 8 MB.
-FILTER_BITS = 1 << 26
 #: Members of a bucket compared in one block, and elements counted at once there.
 BLOCK = 500
 COLUMNS = 4096
@@ -130,7 +129,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shorts = beside(beside(pairs, "a", "short"), "b", "short")
     equal = F.size(F.filter(F.zip_with("short_a", "short_b", lambda x, y: x == y), lambda same: same))
     likely = store(shorts.where(equal >= least_equal(percent)).select("a", "b"), "likely-pairs")
-    firsts = _possibly_in(sets.select("set_key", "shingles"), ["set_key"], likely.select("a"))  # few sets are the first of a pair
+    firsts = possibly_in(sets.select("set_key", "shingles"), ["set_key"], likely.select("a"))  # few sets are the first of a pair
     both = (
         likely.join(firsts.withColumnsRenamed({"set_key": "a", "shingles": "set_a"}), "a")
         .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("set_b")), "b")
@@ -189,7 +188,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
         "candidates",
     )
     found = (
-        _possibly_in(texts.select(*by_document(F.col("doc_id")), "text_key", "text"), document, wanted.select(document))
+        possibly_in(texts.select(*by_document(F.col("doc_id")), "text_key", "text"), document, wanted.select(document))
         .join(wanted, document)
         .dropDuplicates([*document, "set_key"])  # rows equal in id and text; they are together since the join
     )
@@ -220,33 +219,6 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _marked(rows: DataFrame, key: list[str | Column], keys: DataFrame) -> DataFrame:
-    """Each of ``rows`` as the struct ``row``, with ``marked``: false only where its key is not among ``keys``.
-
-    A map of ``FILTER_BITS`` bits, the same size for any input, holds the hashes
-    of the keys, so rows that are not marked need no shuffle to be told apart.
-    """
-    hashed = lambda columns: F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS)).alias("hash")
-    maps = (
-        keys.select(hashed(keys.columns))
-        .groupBy(F.bitmap_bucket_number("hash").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("hash")).alias("bits"))
-    )
-    place = F.bitmap_bit_position("hash").cast("int")
-    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_marked = F.call_function("shiftright", byte, place % 8).bitwiseAND(F.lit(1)) == 1
-    return (
-        rows.select(F.struct("*").alias("row"), hashed(key))
-        .join(F.broadcast(maps), F.bitmap_bucket_number("hash") == F.col("bucket"), "left")  # FILTER_BITS at most
-        .select("row", F.coalesce(is_marked, F.lit(False)).alias("marked"))
-    )
-
-
-def _possibly_in(rows: DataFrame, key: list[str | Column], keys: DataFrame) -> DataFrame:
-    """The rows whose key may be among ``keys``; most others are left out."""
-    return _marked(rows, key, keys).where("marked").select("row.*")
-
-
 def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between a bucket's inner members that are still in different components.
 
@@ -288,7 +260,7 @@ def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, pe
     of_block = ["band", "one", "two"]
     shorts = blocks.join(sets.select("set_key", "short", "bands"), "set_key")
     hopeful = store(shorts.groupBy(*of_block).applyInPandas(likely, blocks.select(*of_block, "set_key", "component").schema), "likely-members")
-    full = hopeful.join(_possibly_in(sets.select("set_key", "shingles"), ["set_key"], hopeful.select("set_key")), "set_key")
+    full = hopeful.join(possibly_in(sets.select("set_key", "shingles"), ["set_key"], hopeful.select("set_key")), "set_key")
     return full.groupBy(*of_block).applyInPandas(linked, "a binary, b binary").distinct()
 
 
@@ -355,7 +327,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     doc_id, text_key = F.col("doc_id").cast("long"), F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
     same = doc_id.eqNullSafe(F.col("of_doc")) & (text_key == F.col("of_text"))
-    marked = _marked(docs, [doc_id, text_key], others.select("of_doc", "of_text"))
+    marked = marked_rows(docs, [doc_id, text_key], others.select("of_doc", "of_text"))
     possible = marked.where("marked").select("row.*")
     single = marked.where("not marked").select("row.*").union(possible.join(others, same, "left_anti"))
     repeated = others.where("kept")

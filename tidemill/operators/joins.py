orphan_line_items: shuffle whole lines only where the header may be missing

Symptom: orphan_line_items shuffled every line with all its columns to find the few without a header, 2.5 times what it read.
Evidence: over 0.08 GB of orders and lines, 2,193,490 whole lines (199 MB) went through the exchange ahead of the anti join, and 6,907 rows came out.
Fix: the keys without a header are found first from the key columns alone; a filter of fixed size (8 MB) on those keys then keeps nearly all other lines out of the shuffle, and the same anti join decides on the rest. The filter is shared with near-duplicates, whose own code does the same as before.
Effect: at 1 GB of input CPU 202 -> 198 s, shuffle 2.00 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.66 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 243 -> 185 MB; at 6 GB of input CPU 610 -> 491 s, shuffle 12.01 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.95 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 243 -> 672 MB; with hot keys, at 1 GB of input CPU 207 -> 223 s, shuffle 1.99 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.66 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 243 -> 185 MB.

@@ -1,11 +1,15 @@
-"""Joins against lookup tables whose size is known before the join."""
+"""Joins against lookup tables whose size is known before the join, and filters of fixed size ahead of a join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemill.workspace import store
 
+#: Size of the filter on rows that are fetched by a key: 8 MB.
+FILTER_BITS = 1 << 26
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a lookup table on ``on``.
@@ -17,3 +21,30 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     partitions.
     """
     return facts.join(store(lookup, "lookup"), on, how)
+
+
+def marked_rows(rows: DataFrame, key: list[str | Column], keys: DataFrame) -> DataFrame:
+    """Each of ``rows`` as the struct ``row``, with ``marked``: false only where its key is not among ``keys``.
+
+    A map of ``FILTER_BITS`` bits, the same size for any input, holds the hashes
+    of the keys, so rows that are not marked need no shuffle to be told apart.
+    """
+    hashed = lambda columns: F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS)).alias("hash")
+    maps = (
+        keys.select(hashed(keys.columns))
+        .groupBy(F.bitmap_bucket_number("hash").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("hash")).alias("bits"))
+    )
+    place = F.bitmap_bit_position("hash").cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_marked = F.call_function("shiftright", byte, place % 8).bitwiseAND(F.lit(1)) == 1
+    return (
+        rows.select(F.struct("*").alias("row"), hashed(key))
+        .join(F.broadcast(maps), F.bitmap_bucket_number("hash") == F.col("bucket"), "left")  # FILTER_BITS at most
+        .select("row", F.coalesce(is_marked, F.lit(False)).alias("marked"))
+    )
+
+
+def possibly_in(rows: DataFrame, key: list[str | Column], keys: DataFrame) -> DataFrame:
+    """The rows whose key may be among ``keys``; most others are left out."""
+    return marked_rows(rows, key, keys).where("marked").select("row.*")

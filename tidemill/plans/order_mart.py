@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions import discounted_amount, surrogate_key
+from tidemill.operators.joins import possibly_in
 from tidemill.operators.quality import (
     Check,
     check_accepted_values,
@@ -184,6 +185,19 @@ def mart_checks(
     ]
 
 
+def orphan_lines(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Whole line rows whose non-null order key has no header.
+
+    The keys without a header are found first, from the key columns alone. Then
+    only the lines that may hold one of them are shuffled with all their columns.
+    """
+    keys = order_lines.select("l_orderkey").distinct()
+    missing = check_relationship(keys, "l_orderkey", order_headers, "o_orderkey")
+    return check_relationship(
+        possibly_in(order_lines, ["l_orderkey"], missing), "l_orderkey", order_headers, "o_orderkey"
+    )
+
+
 def line_corrections(order_lines: DataFrame) -> DataFrame:
     """Line keys sent in more than one version.
 
@@ -315,7 +329,7 @@ def source_order_key_nulls_query(spark: SparkSession, tables_dir: str) -> DataFr
 def orphan_line_items_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line rows whose order key has no header."""
     headers, lines = _sources(spark, tables_dir)
-    return check_relationship(lines, "l_orderkey", headers, "o_orderkey")
+    return orphan_lines(lines, headers)
 
 
 def fct_order_key_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
