@@ -7,6 +7,7 @@ import numpy as np
 from tests.llm.conftest import changed, prose
 from tidemill.llm import near_duplicates
 from tidemill.llm.near_duplicates import COORDINATES, drop_near_duplicates, near_duplicate_groups, shingle_set, sketch
+from tidemill.workspace import store
 
 
 def shingles(text):
@@ -53,6 +54,24 @@ def test_chains_link_through_the_middle(spark):
     assert [r.doc_id for r in drop_near_duplicates(docs, 85).collect()] == [0]
 
 
+def test_buckets_and_links_hold_numbers_of_sets(spark, monkeypatch):
+    """Only the first two tables hold the long digests; all later ones are shuffled by short numbers."""
+    stored = []
+
+    def kept(df, label):
+        stored.append((label, store(df, label)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(near_duplicates, "store", kept)
+    text = prose(14, 150)
+    rows = [(5, text), (5, text), (2, changed(text, 40)), (None, text), (7, prose(15, 40)), (8, None), (None, "")]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    named = Counter((r.doc_id, r.component_id, r.kept) for r in groups)
+    assert named == Counter([(5, 2, False)] * 2 + [(2, 2, True), (None, 2, False), (7, 7, True), (8, 8, True), (None, None, True)])
+    with_digests = {label for label, table in stored if "binary" in dict(table.dtypes).values()}
+    assert with_digests == {"signatures", "distinct-sets"}
+
+
 def test_repeated_rows_stay_once(spark):
     text = prose(12, 40)
     rows = [(1, text), (1, text), (2, text), (3, prose(13, 40)), (4, None), (4, None)]

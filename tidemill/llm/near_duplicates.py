@@ -125,14 +125,14 @@ def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough; sets are fetched for likely pairs only."""
-    beside = lambda rows, side, column: rows.join(sets.select(F.col("set_key").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    beside = lambda rows, side, column: rows.join(sets.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
     shorts = beside(beside(pairs, "a", "short"), "b", "short")
     equal = F.size(F.filter(F.zip_with("short_a", "short_b", lambda x, y: x == y), lambda same: same))
     likely = store(shorts.where(equal >= least_equal(percent)).select("a", "b"), "likely-pairs")
-    firsts = possibly_in(sets.select("set_key", "shingles"), ["set_key"], likely.select("a"))  # few sets are the first of a pair
+    firsts = possibly_in(sets.select("node", "shingles"), ["node"], likely.select("a"))  # few sets are the first of a pair
     both = (
-        likely.join(firsts.withColumnsRenamed({"set_key": "a", "shingles": "set_a"}), "a")
-        .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("set_b")), "b")
+        likely.join(firsts.withColumnsRenamed({"node": "a", "shingles": "set_a"}), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
     )
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
@@ -165,16 +165,17 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
         _signatures, "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"
     ), "signatures")
 
-    # one node per distinct set
+    # one node per distinct set, from here on known by a short number, which is fixed once the table is written
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
     nodes = store(
-        signatures.where("n_shingles > 0").groupBy("set_key").agg(first, F.first("n_shingles").alias("n"), F.first("bands").alias("bands")),
+        signatures.where("n_shingles > 0").groupBy("set_key").agg(first, F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id()),
         "distinct-sets",
     )
     in_band = Window.partitionBy("band")
     buckets = store(
-        nodes.select("set_key", "n", F.explode("bands").alias("band"))
-        .select("*", F.min("set_key").over(in_band).alias("low"), F.max("set_key").over(in_band).alias("high"))
+        nodes.select("node", F.explode("bands").alias("band"))
+        .select("*", F.min("node").over(in_band).alias("low"), F.max("node").over(in_band).alias("high"))
         .where("low != high"),
         "buckets",
     )
@@ -183,22 +184,22 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     document = ["id", "no_id", "text_key"]
     by_document = lambda doc_id: (F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("no_id"))
     wanted = store(
-        nodes.join(buckets.select("set_key").distinct(), "set_key")
-        .select("set_key", *by_document(F.col("first.doc_id")), F.col("first.text_key").alias("text_key")),
+        nodes.join(buckets.select("node").distinct(), "node")
+        .select("node", *by_document(F.col("first.doc_id")), F.col("first.text_key").alias("text_key")),
         "candidates",
     )
     found = (
         possibly_in(texts.select(*by_document(F.col("doc_id")), "text_key", "text"), document, wanted.select(document))
         .join(wanted, document)
-        .dropDuplicates([*document, "set_key"])  # rows equal in id and text; they are together since the join
+        .dropDuplicates([*document, "node"])  # rows equal in id and text; they are together since the join
     )
     sets = store(
-        found.select("set_key", "text").mapInPandas(_shingles, "set_key binary, short array<tinyint>, bands array<long>, shingles array<long>"),
+        found.select("node", "text").mapInPandas(_shingles, "node long, short array<tinyint>, bands array<long>, shingles array<long>"),
         "candidate-sets",
     )
 
     # compare each bucket's members with its two ends, then those still apart with each other
-    ends = buckets.select(F.explode(F.array("low", "high")).alias("a"), F.col("set_key").alias("b")).where("a != b")
+    ends = buckets.select(F.explode(F.array("low", "high")).alias("a"), F.col("node").alias("b")).where("a != b")
     pairs = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = store(_confirmed(pairs, sets, percent), "confirmed-links")
     components = connected_components(links)
@@ -207,9 +208,9 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
         components = connected_components(links.union(more))
 
     named = (
-        nodes.select("set_key", "first")
-        .join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
-        .withColumn("component", F.coalesce("component", "set_key"))
+        nodes.select("set_key", "node", "first")
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
     )
     smallest = named.groupBy("component").agg(F.min("first").alias("first"))
     of_set = named.drop("first").join(smallest, "component").select("set_key", "first")
@@ -229,17 +230,17 @@ def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, pe
     """
     in_band = Window.partitionBy("band")
     apart = (
-        buckets.where("set_key != low and set_key != high")  # the ends have been compared with all members
-        .join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
-        .withColumn("component", F.coalesce("component", "set_key"))
+        buckets.where("node != low and node != high")  # the ends have been compared with all members
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
         .withColumn("least", F.min("component").over(in_band)).withColumn("most", F.max("component").over(in_band))
         .where("least != most")
-        .withColumn("part", F.floor((F.row_number().over(in_band.orderBy("set_key")) - 1) / BLOCK).cast("int"))
+        .withColumn("part", F.floor((F.row_number().over(in_band.orderBy("node")) - 1) / BLOCK).cast("int"))
         .withColumn("parts", F.max("part").over(in_band) + 1)
     )
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     blocks = apart.withColumn("other", every_part).select(
-        "band", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "set_key", "component"
+        "band", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "node", "component"
     )
 
     def likely(members: pd.DataFrame) -> pd.DataFrame:
@@ -254,14 +255,14 @@ def _links_within(buckets: DataFrame, components: DataFrame, sets: DataFrame, pe
     def linked(members: pd.DataFrame) -> pd.DataFrame:
         similar = similar_sets(members["shingles"].to_list(), percent)
         similar &= _apart(members)
-        keys = members["set_key"].to_numpy()
+        keys = members["node"].to_numpy()
         return pd.DataFrame([(keys[i], keys[j]) for i, j in spanning_links(similar)], columns=["a", "b"])
 
     of_block = ["band", "one", "two"]
-    shorts = blocks.join(sets.select("set_key", "short", "bands"), "set_key")
-    hopeful = store(shorts.groupBy(*of_block).applyInPandas(likely, blocks.select(*of_block, "set_key", "component").schema), "likely-members")
-    full = hopeful.join(possibly_in(sets.select("set_key", "shingles"), ["set_key"], hopeful.select("set_key")), "set_key")
-    return full.groupBy(*of_block).applyInPandas(linked, "a binary, b binary").distinct()
+    shorts = blocks.join(sets.select("node", "short", "bands"), "node")
+    hopeful = store(shorts.groupBy(*of_block).applyInPandas(likely, blocks.select(*of_block, "node", "component").schema), "likely-members")
+    full = hopeful.join(possibly_in(sets.select("node", "shingles"), ["node"], hopeful.select("node")), "node")
+    return full.groupBy(*of_block).applyInPandas(linked, "a long, b long").distinct()
 
 
 def _apart(members: pd.DataFrame) -> np.ndarray:
